@@ -34,7 +34,8 @@ def month_number(date: str | Column) -> Column:
 def month_name_pt(date: str | Column) -> Column:
     """Portuguese month name, looked up by month number."""
     labels = F.array(*[F.lit(m) for m in presets.MONTHS_PT])
-    return F.element_at(labels, F.month(_col(date)))
+    month = F.month(_col(date))
+    return F.when(month.isNotNull(), F.element_at(labels, month))
 
 
 def weekday_name(date: str | Column) -> Column:
@@ -45,7 +46,9 @@ def weekday_name(date: str | Column) -> Column:
 def weekday_name_pt(date: str | Column) -> Column:
     """Portuguese weekday name; dayofweek gives 1 for Sunday."""
     labels = F.array(*[F.lit(d) for d in presets.WEEKDAYS_PT])
-    return F.element_at(labels, F.dayofweek(_col(date)))
+    day = F.dayofweek(_col(date))
+    # element_at does not give NULL for a NULL index, so guard it.
+    return F.when(day.isNotNull(), F.element_at(labels, day))
 
 
 def weekday_number(date: str | Column) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.operators.keys import broadcast_row_limit, join_on_keys
-from panelkit.runtime import cut_lineage
 
 
 def series_stats(
@@ -91,11 +90,12 @@ def zscore_filter(
     counted. Rows with a NULL score (NULL value, one-value or constant series)
     or with |z| >= limit are removed.
 
-    The statistics are materialised once (they are one row per series); when
-    that table is small enough it is broadcast, so the rows are never shuffled.
+    The statistics are one row per series; when that table is small enough it
+    is broadcast, so the rows are never shuffled. Counting it first costs a
+    scan of the key and value columns only.
     """
     spark = df.sparkSession
-    stats = cut_lineage(series_stats(df, keys, value))
+    stats = series_stats(df, keys, value)
     if stats.count() <= broadcast_row_limit(spark):
         return zscore_with_stats(df, stats, keys, value, limit, out, broadcast_stats=True)
     return zscore_windowed(df, keys, value, limit, out)

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.keys import broadcast_row_limit, conf_int, join_on_keys
-from panelkit.runtime import cut_lineage
+from panelkit.runtime import cut_lineage, materialize
 
 _POS = "__pos"
 _BLK = "__blk"
@@ -95,10 +95,11 @@ def _blocked(
 
     # 1. Global sort; positions follow the sorted order inside each range
     #    partition, and the partition index (upper bits) names the block.
-    #    The checkpoint freezes positions so every later pass sees the same ones.
+    #    Writing the positioned rows to the shared checkpoint folder freezes
+    #    positions, so every later pass (and any recomputed task) sees the same.
     key_order = [F.col(k).asc_nulls_first() for k in keys]
     ranked = df.orderBy(*key_order, *order).withColumn(_POS, F.monotonically_increasing_id())
-    ranked = cut_lineage(ranked).withColumn(_BLK, F.shiftright(F.col(_POS), _PARTITION_BITS))
+    ranked = materialize(ranked, "positions").withColumn(_BLK, F.shiftright(F.col(_POS), _PARTITION_BITS))
 
     part = keys + [_BLK]
     w = Window.partitionBy(*part).orderBy(_POS)
@@ -201,20 +202,31 @@ def smooth(
     )
 
 
-def find_hot_series(counts: DataFrame, keys: Sequence[str], rows_col: str, threshold: int) -> DataFrame | None:
-    """Keys of series above ``threshold`` rows, or None when there are none.
+def series_profile(counts: DataFrame, rows_col: str, threshold: int) -> tuple[int, int]:
+    """(number of series, number of series above ``threshold`` rows), in one small job.
 
-    ``counts`` is a per-series table (one row per series). The hot list has at
-    most total_rows / threshold entries, so it is safe to broadcast; it is
-    materialised once so the plan does not recompute it.
+    ``counts`` is a per-series table (one row per series), built by a grouped
+    aggregate that Spark combines map-side.
+    """
+    row = counts.agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count(F.when(F.col(rows_col) > threshold, 1)).alias("hot"),
+    ).first()
+    return int(row["series"]), int(row["hot"])
+
+
+def hot_series(counts: DataFrame, keys: Sequence[str], rows_col: str, threshold: int, found: int) -> DataFrame | None:
+    """Keys of series above ``threshold`` rows (``found`` of them), or None.
+
+    The hot list has at most total_rows / threshold entries and is checked
+    against the broadcast limit; it is materialised once so the plan does not
+    recompute it.
     """
-    hot = cut_lineage(counts.where(F.col(rows_col) > threshold).select(*keys))
-    found = hot.count()
     if found == 0:
         return None
     if found > broadcast_row_limit(counts.sparkSession):
         raise ValueError(f"{found} hot series exceed the broadcast limit; raise spark.panelkit.hotSeriesRows")
-    return hot
+    return cut_lineage(counts.where(F.col(rows_col) > threshold).select(*keys))
 
 
 def trailing_mean(
@@ -232,6 +244,10 @@ def trailing_mean(
     series that one task should not hold alone.
     """
     order = tie_break_order(df, [time, value], skip=keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = find_hot_series(counts, keys, "__rows", hot_series_rows(df)) if keys else None
+    hot = None
+    if keys:
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+        threshold = hot_series_rows(df)
+        _, found = series_profile(counts, "__rows", threshold)
+        hot = hot_series(counts, keys, "__rows", threshold, found)
     return smooth(df, keys, order, value, n, smoothed, total, hot_keys=hot)

@@ -20,12 +20,12 @@ from panelkit.operators.outliers import series_stats, zscore_windowed, zscore_wi
 from panelkit.operators.sequence import (
     _blocked,
     _windowed,
-    find_hot_series,
+    hot_series,
     hot_series_rows,
+    series_profile,
     tie_break_order,
     trailing_mean,
 )
-from panelkit.runtime import cut_lineage
 
 
 def smooth_series(
@@ -48,9 +48,11 @@ def smooth_series(
     keys = list(keys)
     spark = df.sparkSession
     order = tie_break_order(df, [time, value], skip=keys)
-    stats = cut_lineage(series_stats(df, keys, value))
-    small = stats.count() <= broadcast_row_limit(spark)
-    hot = find_hot_series(stats, keys, "_rows", hot_series_rows(df))
+    stats = series_stats(df, keys, value)
+    threshold = hot_series_rows(df)
+    n_series, n_hot = series_profile(stats, "_rows", threshold)
+    small = n_series <= broadcast_row_limit(spark)
+    hot = hot_series(stats, keys, "_rows", threshold, n_hot)
 
     def scored(rows: DataFrame, stats_rows: DataFrame, stats_small: bool) -> DataFrame:
         if stats_small:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from panelkit import presets
 from panelkit.operators.keys import broadcast_row_limit
 from panelkit.sources import fs
-from panelkit.sources.landing import bind_by_header, file_headers
+from panelkit.sources.landing import NULL_TOKEN, bind_by_header, file_headers
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,8 @@ def _raw_stream(spark: SparkSession, landing_path: str, width: int, delimiter: s
         .option("sep", delimiter)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NULL_TOKEN)
+        .option("emptyValue", "")
         .option("encoding", "UTF-8")
         .load(landing_path)
         .select(

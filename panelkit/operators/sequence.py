@@ -97,8 +97,15 @@ def _blocked(
     #    partition, and the partition index (upper bits) names the block.
     #    Writing the positioned rows to the shared checkpoint folder freezes
     #    positions, so every later pass (and any recomputed task) sees the same.
+    #    The last sort key is a row id, so that even a group of identical rows
+    #    (which may be interchanged freely) is spread over several blocks.
     key_order = [F.col(k).asc_nulls_first() for k in keys]
-    ranked = df.orderBy(*key_order, *order).withColumn(_POS, F.monotonically_increasing_id())
+    with_id = df.withColumn("__rid", F.monotonically_increasing_id())
+    ranked = (
+        with_id.orderBy(*key_order, *order, F.col("__rid"))
+        .drop("__rid")
+        .withColumn(_POS, F.monotonically_increasing_id())
+    )
     ranked = materialize(ranked, "positions").withColumn(_BLK, F.shiftright(F.col(_POS), _PARTITION_BITS))
 
     part = keys + [_BLK]

@@ -90,15 +90,16 @@ def zscore_filter(
     counted. Rows with a NULL score (NULL value, one-value or constant series)
     or with |z| >= limit are removed.
 
-    The statistics are one row per series; when that table is small enough it
-    is broadcast, so the rows are never shuffled. Counting it first costs a
-    scan of the key and value columns only.
+    The statistics are one row per series, aggregated map-side. When that
+    table is small enough it is broadcast, so the rows are never shuffled
+    (counting it first costs a scan of the key and value columns only).
+    Otherwise it is joined by a shuffle join, where adaptive execution splits
+    the partitions of series that hold many rows.
     """
     spark = df.sparkSession
     stats = series_stats(df, keys, value)
-    if stats.count() <= broadcast_row_limit(spark):
-        return zscore_with_stats(df, stats, keys, value, limit, out, broadcast_stats=True)
-    return zscore_windowed(df, keys, value, limit, out)
+    small = stats.count() <= broadcast_row_limit(spark)
+    return zscore_with_stats(df, stats, keys, value, limit, out, broadcast_stats=small)
 
 
 def zscore_filter_global(

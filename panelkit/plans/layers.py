@@ -40,9 +40,15 @@ def enrich(bronze: DataFrame) -> DataFrame:
 
 
 def silver_transform(bronze: DataFrame) -> DataFrame:
-    """Bronze rows -> silver rows (26 columns for the panel's 17 bronze columns)."""
-    enriched = enrich(bronze)
-    return smooth_series(enriched)
+    """Bronze rows -> silver rows (26 columns for the panel's 17 bronze columns).
+
+    The calendar columns depend on the date alone, so they are added after the
+    smoothing: the shuffle and sort then carry only the bronze columns, and the
+    final projection puts the calendar columns before the smoothing columns.
+    """
+    normalized = shaping.normalize(bronze)
+    smoothed = add_calendar_features(smooth_series(normalized))
+    return smoothed.select(*normalized.columns, *presets.CALENDAR_COLUMNS, *SILVER_TAIL)
 
 
 def single_series(

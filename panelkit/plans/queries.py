@@ -245,3 +245,33 @@ def gold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     layers.gold_job(spark, silver, fs.join(work, "gold") + "/")
     return layers.read_region_totals(spark, fs.join(work, "gold"))
 
+
+
+# --- panel health ------------------------------------------------------------
+
+
+def series_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-series rows, days, NULL values, repeats, restatements and outlier removals."""
+    from panelkit.operators.quality import series_profile as profile
+
+    return profile(_normalized(spark, sf_dir))
+
+
+def delivery_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the next delivery moves each region's smoothed total.
+
+    Region totals over the panel as stored, and over the panel with the next
+    delivery's rows added (nothing deduplicated), side by side with their
+    difference. A region present on one side only has NULL on the other.
+    """
+    stored = case_reports(spark, sf_dir)
+    grown = stored.unionByName(read_parquet(spark, fs.join(sf_dir, "report_revisions.parquet")))
+    before = reports.region_totals(_smooth_series(shaping.normalize(stored))).withColumnRenamed("total_casos", "total_before")
+    after = reports.region_totals(_smooth_series(shaping.normalize(grown))).withColumnRenamed("total_casos", "total_after")
+    both = before.join(after, before["regiao"].eqNullSafe(after["regiao"]), "full_outer")
+    return both.select(
+        F.coalesce(before["regiao"], after["regiao"]).alias("regiao"),
+        "total_before",
+        "total_after",
+        (F.coalesce(F.col("total_after"), F.lit(0)) - F.coalesce(F.col("total_before"), F.lit(0))).alias("change"),
+    ).orderBy(F.col("regiao").asc_nulls_first())

@@ -199,3 +199,36 @@ ALL_REPORTS = f"SELECT {ALL_COLUMNS} FROM case_reports"
 REBUILT_REGION_TOTALS = f"""
 SELECT regiao, CAST(sum(trunc(casos_novos_suavizado)) AS BIGINT) AS total_casos
 FROM ({_smoothed("(" + LANDING_AND_REVISIONS + ")")}) GROUP BY regiao ORDER BY regiao NULLS FIRST"""
+
+SERIES_PROFILE = f"""
+WITH base AS (SELECT {_KEPT_SQL} FROM case_reports),
+st AS (
+    SELECT estado, municipio, avg(casos_novos) AS m, stddev_samp(casos_novos) AS s
+    FROM base GROUP BY estado, municipio
+),
+scored AS (
+    SELECT base.*, coalesce(abs((casos_novos - st.m) / nullif(st.s, 0)) < 1, false) AS kept
+    FROM base JOIN st ON base.estado IS NOT DISTINCT FROM st.estado AND base.municipio IS NOT DISTINCT FROM st.municipio
+),
+copies AS (SELECT {_KEPT_SQL}, kept, count(*) AS c FROM scored GROUP BY ALL),
+days AS (
+    SELECT estado, municipio, data, sum(c) AS n, sum(c - 1) AS rep,
+        sum(CASE WHEN casos_novos IS NULL THEN c ELSE 0 END) AS nulls,
+        sum(CASE WHEN kept THEN c ELSE 0 END) AS kept_rows,
+        count(DISTINCT casos_novos) + max(CASE WHEN casos_novos IS NULL THEN 1 ELSE 0 END) AS variants
+    FROM copies GROUP BY estado, municipio, data
+)
+SELECT estado, municipio, CAST(sum(n) AS BIGINT) AS rows, count(data) AS days, min(data) AS first_day,
+    max(data) AS last_day, CAST(sum(nulls) AS BIGINT) AS null_values, CAST(sum(rep) AS BIGINT) AS repeated_rows,
+    count(CASE WHEN variants > 1 AND data IS NOT NULL THEN 1 END) AS restated_days,
+    CAST(sum(n) - sum(kept_rows) AS BIGINT) AS outlier_rows, CAST(sum(kept_rows) AS BIGINT) AS kept_rows
+FROM days GROUP BY estado, municipio"""
+
+_STORED_REGION_TOTALS = SMOOTHED_REGION_TOTALS
+
+DELIVERY_CHANGES = f"""
+WITH b AS ({_STORED_REGION_TOTALS}), a AS ({REBUILT_REGION_TOTALS})
+SELECT coalesce(b.regiao, a.regiao) AS regiao, b.total_casos AS total_before, a.total_casos AS total_after,
+    coalesce(a.total_casos, 0) - coalesce(b.total_casos, 0) AS change
+FROM b FULL OUTER JOIN a ON b.regiao IS NOT DISTINCT FROM a.regiao
+ORDER BY regiao NULLS FIRST"""

@@ -116,13 +116,19 @@ def _blocked(
             "__idx": F.row_number().over(w),
             "__bsum": F.sum(value).over(frame),
             "__bcnt": F.count(value).over(frame),
-            "__is_tail": F.lead(_POS, n).over(w).isNull(),
         }
     )
 
     # 2. Carry-in: the last n rows before each (series, block), taken from the
-    #    tails of earlier blocks (at most n rows per pair).
-    tails = rows.where("__is_tail").select(*keys, _BLK, _POS, value)
+    #    tails of earlier blocks (at most n rows per pair). Inside a block a
+    #    series holds consecutive positions, so its tail is the positions above
+    #    its last one minus n: a map-side aggregate finds them, no row shuffle.
+    ends = ranked.groupBy(*part).agg(F.max(_POS).alias("__end"))
+    tails = (
+        join_on_keys(ranked.select(*keys, _BLK, _POS, value), ends, part, "inner", broadcast_right=broadcast_pairs)
+        .where(F.col(_POS) > F.col("__end") - n)
+        .select(*keys, _BLK, _POS, value)
+    )
     series_w = Window.partitionBy(*keys).orderBy(_POS) if keys else Window.orderBy(_POS)
     first_w = Window.partitionBy(*part).orderBy(_POS)
     carry = (

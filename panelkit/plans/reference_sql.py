@@ -62,12 +62,13 @@ def _smoothed(source: str) -> str:
     kept AS (SELECT * FROM scored WHERE abs(z_score) < 1),
     smoothed AS (
         SELECT *, coalesce(avg(casos_novos) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), casos_novos)
-            AS casos_novos_suavizado
+            AS casos_novos_suavizado, row_number() OVER w AS rn
         FROM kept WINDOW w AS (PARTITION BY estado, municipio ORDER BY {SERIES_ORDER})
     )
-    SELECT *, sum(casos_novos_suavizado) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-        AS casos_acumulados_suavizado
-    FROM smoothed WINDOW w AS (PARTITION BY estado, municipio ORDER BY {SERIES_ORDER})"""
+    SELECT {_KEPT_SQL}, z_score, casos_novos_suavizado,
+        sum(casos_novos_suavizado) OVER (PARTITION BY estado, municipio ORDER BY rn
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS casos_acumulados_suavizado
+    FROM smoothed"""
 
 
 SMOOTHED_SERIES = _smoothed("case_reports")
@@ -116,10 +117,19 @@ SELECT {_KEPT_SQL},
     coalesce(avg(casos_novos) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), casos_novos) AS casos_novos_suavizado
 FROM case_reports WINDOW w AS (ORDER BY {GLOBAL_ORDER})"""
 
+# The running total follows the row numbers of the smoothing window itself:
+# identical rows tied on the date must be taken in the same order by both.
 SERIES_RUNNING_TOTAL = f"""
-SELECT *, sum(casos_novos_suavizado) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-    AS casos_acumulados_suavizado
-FROM ({SERIES_TRAILING_MEAN}) WINDOW w AS (PARTITION BY estado, municipio ORDER BY {SERIES_ORDER})"""
+WITH smoothed AS (
+    SELECT {_KEPT_SQL},
+        coalesce(avg(casos_novos) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), casos_novos) AS casos_novos_suavizado,
+        row_number() OVER w AS rn
+    FROM case_reports WINDOW w AS (PARTITION BY estado, municipio ORDER BY {SERIES_ORDER})
+)
+SELECT {_KEPT_SQL}, casos_novos_suavizado,
+    sum(casos_novos_suavizado) OVER (PARTITION BY estado, municipio ORDER BY rn
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS casos_acumulados_suavizado
+FROM smoothed"""
 
 ROW_COUNTS = "SELECT count(*) AS total_rows, count(municipio) AS municipal_rows FROM case_reports"
 

@@ -58,7 +58,7 @@ def tie_break_order(df: DataFrame, first: Sequence[str], skip: Sequence[str] = (
 # --- windowed strategy -------------------------------------------------------
 
 
-def _windowed(
+def windowed_smooth(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
@@ -80,7 +80,7 @@ def _windowed(
 # --- blocked strategy --------------------------------------------------------
 
 
-def _blocked(
+def blocked_smooth(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
@@ -186,7 +186,7 @@ def smooth(
     n: int = 7,
     smoothed: str = "casos_novos_suavizado",
     total: str | None = None,
-    hot_keys: DataFrame | None = None,
+    hot_keys: DataFrame | str | None = None,
     strategy: str = "auto",
 ) -> DataFrame:
     """Trailing mean (and optionally running total) of ``value`` per series.
@@ -194,28 +194,29 @@ def smooth(
     ``order`` must order rows inside a series completely enough for the caller
     (see ``tie_break_order``). With no ``keys`` the whole input is one series
     and the blocked strategy is always used. ``hot_keys`` lists series to split
-    over tasks; ``strategy`` forces "windowed" or "blocked" for every series.
+    over tasks (or is ``ALL_HOT``); ``strategy`` forces "windowed" or
+    "blocked" for every series.
     """
     if n < 1:
         raise ValueError("the trailing frame needs at least one preceding row")
     keys = list(keys)
     if not keys:
         # One series: the pair tables hold one row per block.
-        return _blocked(df, keys, order, value, n, smoothed, total, broadcast_pairs=True)
-    if strategy == "blocked":
-        return _blocked(df, keys, order, value, n, smoothed, total, broadcast_pairs=False)
+        return blocked_smooth(df, keys, order, value, n, smoothed, total, broadcast_pairs=True)
+    if strategy == "blocked" or (isinstance(hot_keys, str) and hot_keys == ALL_HOT):
+        return blocked_smooth(df, keys, order, value, n, smoothed, total, broadcast_pairs=False)
     if strategy == "windowed" or hot_keys is None:
-        return _windowed(df, keys, order, value, n, smoothed, total)
+        return windowed_smooth(df, keys, order, value, n, smoothed, total)
     cold = join_on_keys(df, hot_keys, keys, "left_anti", broadcast_right=True)
     hot = join_on_keys(df, hot_keys, keys, "left_semi", broadcast_right=True)
-    return _windowed(cold, keys, order, value, n, smoothed, total).unionByName(
+    return windowed_smooth(cold, keys, order, value, n, smoothed, total).unionByName(
         # Hot keys are few (checked before broadcasting them), so the pair
         # tables hold at most (hot series + blocks) rows.
-        _blocked(hot, keys, order, value, n, smoothed, total, broadcast_pairs=True)
+        blocked_smooth(hot, keys, order, value, n, smoothed, total, broadcast_pairs=True)
     )
 
 
-def series_profile(counts: DataFrame, rows_col: str, threshold: int) -> tuple[int, int]:
+def count_series(counts: DataFrame, rows_col: str, threshold: int) -> tuple[int, int]:
     """(number of series, number of series above ``threshold`` rows), in one small job.
 
     ``counts`` is a per-series table (one row per series), built by a grouped
@@ -228,17 +229,22 @@ def series_profile(counts: DataFrame, rows_col: str, threshold: int) -> tuple[in
     return int(row["series"]), int(row["hot"])
 
 
-def hot_series(counts: DataFrame, keys: Sequence[str], rows_col: str, threshold: int, found: int) -> DataFrame | None:
-    """Keys of series above ``threshold`` rows (``found`` of them), or None.
+ALL_HOT = "all"
 
-    The hot list has at most total_rows / threshold entries and is checked
-    against the broadcast limit; it is materialised once so the plan does not
-    recompute it.
+
+def hot_series(counts: DataFrame, keys: Sequence[str], rows_col: str, threshold: int, found: int):
+    """Keys of series above ``threshold`` rows (``found`` of them), None, or ``ALL_HOT``.
+
+    The hot list has at most total_rows / threshold entries. When it fits the
+    broadcast limit it is materialised once (so the plan does not recompute
+    it) and broadcast to split rows between the two strategies; when it does
+    not, ``ALL_HOT`` tells the caller to take the blocked strategy for every
+    series, which handles any number of long series exactly.
     """
     if found == 0:
         return None
     if found > broadcast_row_limit(counts.sparkSession):
-        raise ValueError(f"{found} hot series exceed the broadcast limit; raise spark.panelkit.hotSeriesRows")
+        return ALL_HOT
     return cut_lineage(counts.where(F.col(rows_col) > threshold).select(*keys))
 
 
@@ -261,6 +267,6 @@ def trailing_mean(
     if keys:
         counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
         threshold = hot_series_rows(df)
-        _, found = series_profile(counts, "__rows", threshold)
+        _, found = count_series(counts, "__rows", threshold)
         hot = hot_series(counts, keys, "__rows", threshold, found)
     return smooth(df, keys, order, value, n, smoothed, total, hot_keys=hot)

@@ -18,13 +18,14 @@ from panelkit import presets
 from panelkit.operators.keys import broadcast_row_limit, join_on_keys
 from panelkit.operators.outliers import series_stats, zscore_windowed, zscore_with_stats
 from panelkit.operators.sequence import (
-    _blocked,
-    _windowed,
+    ALL_HOT,
+    blocked_smooth,
+    count_series,
     hot_series,
     hot_series_rows,
-    series_profile,
     tie_break_order,
     trailing_mean,
+    windowed_smooth,
 )
 
 
@@ -50,7 +51,7 @@ def smooth_series(
     order = tie_break_order(df, [time, value], skip=keys)
     stats = series_stats(df, keys, value)
     threshold = hot_series_rows(df)
-    n_series, n_hot = series_profile(stats, "_rows", threshold)
+    n_series, n_hot = count_series(stats, "_rows", threshold)
     small = n_series <= broadcast_row_limit(spark)
     hot = hot_series(stats, keys, "_rows", threshold, n_hot)
 
@@ -60,12 +61,17 @@ def smooth_series(
         return zscore_windowed(rows, keys, value, limit, z, order=order)
 
     if hot is None:
-        return _windowed(scored(df, stats, small), keys, order, value, n, smoothed, total)
+        return windowed_smooth(scored(df, stats, small), keys, order, value, n, smoothed, total)
+    if isinstance(hot, str) and hot == ALL_HOT:
+        # More long series than can be listed in a broadcast: every series
+        # takes the blocked strategy, with the statistics joined by a shuffle.
+        joined = zscore_with_stats(df, stats, keys, value, limit, z, broadcast_stats=small)
+        return blocked_smooth(joined, keys, order, value, n, smoothed, total, broadcast_pairs=False)
     cold = join_on_keys(df, hot, keys, "left_anti", broadcast_right=True)
     hot_rows = join_on_keys(df, hot, keys, "left_semi", broadcast_right=True)
     hot_stats = join_on_keys(stats, hot, keys, "left_semi", broadcast_right=True)
-    return _windowed(scored(cold, stats, small), keys, order, value, n, smoothed, total).unionByName(
-        _blocked(scored(hot_rows, hot_stats, True), keys, order, value, n, smoothed, total, broadcast_pairs=True)
+    return windowed_smooth(scored(cold, stats, small), keys, order, value, n, smoothed, total).unionByName(
+        blocked_smooth(scored(hot_rows, hot_stats, True), keys, order, value, n, smoothed, total, broadcast_pairs=True)
     )
 
 

@@ -15,8 +15,11 @@ def conf_int(spark: SparkSession, name: str, default: int) -> int:
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:
-    """Largest small side, in rows, that is shipped to every task instead of shuffled."""
-    return conf_int(spark, "broadcastRows", 500_000)
+    """Largest small side, in rows, that is shipped to every task instead of shuffled.
+
+    The default, 250,000 rows of series statistics, is about 25 MB per executor.
+    """
+    return conf_int(spark, "broadcastRows", 250_000)
 
 
 def join_on_keys(

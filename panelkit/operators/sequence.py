@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.keys import broadcast_row_limit, conf_int, join_on_keys
-from panelkit.runtime import cut_lineage, materialize
+from panelkit.runtime import materialize
 
 _POS = "__pos"
 _BLK = "__blk"
@@ -245,7 +245,7 @@ def hot_series(counts: DataFrame, keys: Sequence[str], rows_col: str, threshold:
         return None
     if found > broadcast_row_limit(counts.sparkSession):
         return ALL_HOT
-    return cut_lineage(counts.where(F.col(rows_col) > threshold).select(*keys))
+    return materialize(counts.where(F.col(rows_col) > threshold).select(*keys), "hot-series")
 
 
 def trailing_mean(

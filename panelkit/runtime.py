@@ -1,10 +1,12 @@
-"""Session-level helpers: the shared scratch folder and tuning defaults.
-
-Intermediate results that must survive the loss of an executor are cut from
-their lineage with ``DataFrame.checkpoint`` into the folder the cluster names in
-``spark.checkpoint.dir``. Jobs that need scratch tables (a landing folder, a
-bronze table built for a run) put them under the same shared folder. Only when
-the session names no such folder (local runs and tests) is a local one created.
+"""Session-level helpers: the shared scratch folder and lineage cuts.
+
+Intermediate results that must stay fixed across passes, and survive the loss
+of an executor, are written as Parquet tables into the folder the cluster names
+in ``spark.checkpoint.dir``, which cuts their lineage. Jobs that need scratch
+tables (a landing folder, a bronze table built for a run) put them under the
+same shared folder. Only when the session names no such folder (local runs and
+tests) is a local one created. Scratch tables are not deleted by the library;
+the checkpoint folder's retention is the cluster's.
 """
 
 from __future__ import annotations
@@ -38,27 +40,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-        else:
-            checkpoint_root(spark)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and forget its lineage.
-
-    Used where later stages must see exactly the same rows as earlier ones (for
-    example positions assigned after a global sort), even if executors are lost.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 

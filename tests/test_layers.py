@@ -104,3 +104,12 @@ def test_constant_series_dropped_in_both_modes(spark, ansi):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert [(r.municipio, r.casos_novos) for r in out] == [("var", 2)]
+
+
+def test_command_line_runs_the_layers(spark, bronze, scratch):
+    from panelkit.__main__ import main
+
+    silver, gold = os.path.join(scratch, "cli-silver"), os.path.join(scratch, "cli-gold")
+    main(["silver", "--bronze", bronze, "--silver", silver], spark=spark)
+    main(["gold", "--silver", silver, "--gold", gold], spark=spark)
+    assert [r.regiao for r in layers.read_region_totals(spark, gold).collect()] == ["Sudeste", "Sul"]

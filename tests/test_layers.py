@@ -15,6 +15,7 @@ NAMES = list(presets.PANEL_NAMES)
 
 
 def _bronze_rows(n_days=20):
+    # made-up daily reports for the tests; the figures are invented
     out = []
     for estado, municipio, coduf, base in (("PR", "Curitiba", 41, 30), ("PR", None, 41, 90), ("SP", "Santos", 35, 12)):
         for d in range(n_days):

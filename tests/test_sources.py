@@ -16,6 +16,7 @@ def _line(values, names=NAMES):
 
 
 def _record(**over):
+    # made-up report row for the tests; the place names are real, the figures are not
     base = {
         "regiao": "Norte", "estado": "PA", "municipio": "Belém", "coduf": "15", "codmun": "150140",
         "cod_regiao_saude": "15001", "nome_regiao_saude": "Metropolitana I", "data": "2020-07-01",

@@ -14,6 +14,7 @@ def _file(folder, name, header, rows):
 
 
 def _row(i, names=NAMES):
+    # made-up report line for the tests
     values = {n: "" for n in NAMES}
     values.update({"regiao": "Sul", "estado": "PR", "municipio": f"Cidade {i}", "coduf": "41", "data": "2021-03-01",
                    "casos_novos": str(i)})
@@ -36,3 +37,23 @@ def test_files_are_loaded_once_across_restarts(spark, scratch):
     assert sorted(r.casos_novos for r in out.collect()) == [1, 2, 3, 3]
     rejected = [r.file_path for r in landing_stream.read_rejects(spark, rejects).collect()]
     assert len(rejected) == 1 and rejected[0].endswith("c.csv")
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, scratch):
+    """A batch run again after a failure (same id, same files) must not add rows twice."""
+    from pyspark.sql import functions as F
+
+    from panelkit.sources.landing import _raw_fields
+    from panelkit.streaming.landing_stream import _batch_writer
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    _file(inbox, "a.csv", NAMES, [_row(1), _row(2), _row(2)])
+    raw = _raw_fields(spark, inbox, len(NAMES), ";").drop("_line")
+    bronze, rejects = os.path.join(scratch, "bronze"), os.path.join(scratch, "rejects")
+    write = _batch_writer(bronze, rejects, presets.PANEL_SCHEMA, "parquet")
+    write(raw, 0)
+    write(raw, 0)
+    out = landing_stream.read_bronze(spark, bronze)
+    assert sorted(r.casos_novos for r in out.collect()) == [1, 2, 2]
+    assert out.where(F.col("municipio").isNull()).count() == 0

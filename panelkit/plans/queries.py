@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.functions import calendar
-from panelkit.operators import outliers, reports, sequence, shaping
+from panelkit.operators import outliers, quality, reports, sequence, shaping
 from panelkit.operators.smoothing import smooth_series as _smooth_series
 from panelkit.plans import layers
 from panelkit.runtime import scratch_path
@@ -53,31 +53,38 @@ def _focus(df: DataFrame):
 
 
 def parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored panel as it is."""
     return case_reports(spark, sf_dir)
 
 
 def drop_unused(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The panel without the two columns the analysis never uses."""
     return shaping.drop_columns(case_reports(spark, sf_dir))
 
 
 def municipal_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows that name a municipality (no state or country subtotals)."""
     return shaping.municipal_rows(case_reports(spark, sf_dir))
 
 
 def series_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One place's rows, by exact name in any state, before the cut-off date."""
     df = case_reports(spark, sf_dir)
     return shaping.series_slice(df, _focus(df), DEFAULT_CUTOFF)
 
 
 def sorted_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole panel sorted by state, then date, NULLs first."""
     return shaping.sorted_rows(case_reports(spark, sf_dir), ["estado", "data"])
 
 
 def preview_rows(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
+    """The first n rows in a fixed order (state, place, date, value, then the rest)."""
     return shaping.preview_rows(case_reports(spark, sf_dir), n, PREVIEW_FIRST)
 
 
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All rows, and the rows that name a municipality."""
     return reports.row_counts(case_reports(spark, sf_dir))
 
 
@@ -90,43 +97,53 @@ def _one_feature(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def calendar_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with its year."""
     return _one_feature(spark, sf_dir, "ano")
 
 
 def month_name(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with its English month name."""
     return _one_feature(spark, sf_dir, "mes")
 
 
 def month_number(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with its month number."""
     return _one_feature(spark, sf_dir, "mes_numerico")
 
 
 def month_name_pt(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with its Portuguese month name."""
     return _one_feature(spark, sf_dir, "mes_traduzido")
 
 
 def weekday_name(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with its English weekday name."""
     return _one_feature(spark, sf_dir, "dia_semana")
 
 
 def weekday_name_pt(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with its Portuguese weekday name."""
     return _one_feature(spark, sf_dir, "dia_semana_traduzido")
 
 
 def weekday_number(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with its weekday number, Sunday as 0."""
     return _one_feature(spark, sf_dir, "dia_semana_numerico")
 
 
 def season(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with its southern-hemisphere season."""
     return _one_feature(spark, sf_dir, "estacao")
 
 
 def calendar_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report date with all eight calendar columns."""
     df = case_reports(spark, sf_dir).select(presets.DATE_COLUMN)
     return calendar.add_calendar_features(df)
 
 
 def enriched_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Normalised rows with the calendar columns appended, nothing removed."""
     return layers.enrich(case_reports(spark, sf_dir))
 
 
@@ -134,26 +151,31 @@ def enriched_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def zscore_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows within one deviation of their own series' mean, with the score."""
     return outliers.zscore_filter(_normalized(spark, sf_dir))
 
 
 def zscore_filter_global(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows within one deviation of the whole panel's mean, with the score."""
     return outliers.zscore_filter_global(_normalized(spark, sf_dir))
 
 
 def trailing_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every row with the mean of its series' seven preceding rows."""
     return sequence.trailing_mean(
         _normalized(spark, sf_dir), presets.SERIES_KEYS, presets.DATE_COLUMN, presets.CASES_COLUMN
     )
 
 
 def trailing_mean_global(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every row with the mean of the seven preceding rows of the whole panel as one series."""
     df = _normalized(spark, sf_dir)
     order = sequence.tie_break_order(df, ["data", "estado", "municipio", "casos_novos"])
     return sequence.smooth(df, [], order, presets.CASES_COLUMN, presets.TRAILING_ROWS)
 
 
 def running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every row with its trailing mean and the series' running total of it."""
     return sequence.trailing_mean(
         _normalized(spark, sf_dir),
         presets.SERIES_KEYS,
@@ -164,6 +186,7 @@ def running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def smooth_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver rows without calendar columns: outliers out, smoothed, running total."""
     return _silver_rows(spark, sf_dir)
 
 
@@ -171,24 +194,29 @@ def smooth_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def region_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Smoothed new cases by region, each row truncated before summing."""
     return reports.region_totals(_silver_rows(spark, sf_dir))
 
 
 def state_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Smoothed new cases by state code and state, untruncated."""
     return reports.state_totals(_silver_rows(spark, sf_dir))
 
 
 def municipal_region_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Region totals over municipal rows only (no subtotals counted twice)."""
     rows = shaping.municipal_rows(_normalized(spark, sf_dir))
     return reports.region_totals(_smooth_series(rows))
 
 
 def municipal_state_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """State totals over municipal rows only."""
     rows = shaping.municipal_rows(_normalized(spark, sf_dir))
     return reports.state_totals(_smooth_series(rows))
 
 
 def chart_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The focus place's line chart: mean new cases per date before the cut-off."""
     df = case_reports(spark, sf_dir)
     part = shaping.series_slice(shaping.normalize(df), _focus(df), DEFAULT_CUTOFF)
     return reports.chart_series(part)
@@ -200,12 +228,14 @@ _SLICE_VIEW = ("estado", "municipio", "data", "casos_novos")
 
 
 def zscore_then_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The focus place's rows kept by the full-history per-series filter."""
     df = case_reports(spark, sf_dir)
     scored = outliers.zscore_filter(shaping.normalize(df))
     return shaping.series_slice(scored, _focus(df), DEFAULT_CUTOFF).select(*_SLICE_VIEW, "z_score")
 
 
 def smooth_then_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The focus place's full-history silver values before the cut-off."""
     df = case_reports(spark, sf_dir)
     silver = _smooth_series(shaping.normalize(df))
     return shaping.series_slice(silver, _focus(df), DEFAULT_CUTOFF).select(
@@ -214,10 +244,12 @@ def smooth_then_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def smoothed_chart_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The focus place's smoothed line: mean smoothed value per date."""
     return reports.chart_series(smooth_then_slice(spark, sf_dir), presets.SMOOTHED_COLUMN)
 
 
 def filtered_chart_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The focus place's line after removing outliers within the slice."""
     df = case_reports(spark, sf_dir)
     part = shaping.series_slice(shaping.normalize(df), _focus(df), DEFAULT_CUTOFF)
     kept = outliers.zscore_filter_global(part.select(*_SLICE_VIEW), array_out=None)
@@ -225,6 +257,7 @@ def filtered_chart_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def single_series_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The focus place before the cut-off, filtered and smoothed as one series."""
     df = case_reports(spark, sf_dir)
     return layers.single_series(df, _focus(df), DEFAULT_CUTOFF)
 
@@ -246,15 +279,12 @@ def gold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layers.read_region_totals(spark, fs.join(work, "gold"))
 
 
-
 # --- panel health ------------------------------------------------------------
 
 
 def series_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-series rows, days, NULL values, repeats, restatements and outlier removals."""
-    from panelkit.operators.quality import series_profile as profile
-
-    return profile(_normalized(spark, sf_dir))
+    return quality.series_profile(_normalized(spark, sf_dir))
 
 
 def delivery_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

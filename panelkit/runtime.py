@@ -23,7 +23,12 @@ _local_fallback: dict[int, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if none is set."""
+    """Return the shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local session without one gets a local folder; a cluster session
+    without one is an error, since executors could not share it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
@@ -31,10 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        # A folder on the driver's disk is not shared with the executors.
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or S3)")
     key = id(sc)
     if key not in _local_fallback:
-        if not sc.master.startswith("local"):
-            log.warning("spark.checkpoint.dir is not set on a cluster session; using a local folder")
+        log.info("spark.checkpoint.dir is not set; using a local folder for this local session")
         _local_fallback[key] = tempfile.mkdtemp(prefix="panelkit-ckpt-")
         sc.setCheckpointDir(_local_fallback[key])
     return sc.getCheckpointDir().rstrip("/")

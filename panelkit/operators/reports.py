@@ -33,6 +33,26 @@ def region_totals(
     )
 
 
+def monthly_region_totals(
+    silver: DataFrame,
+    key: str = presets.REGION_COLUMN,
+    value: str = presets.SMOOTHED_COLUMN,
+    out: str = "total_casos",
+) -> DataFrame:
+    """Region totals per calendar month, using the silver calendar columns.
+
+    Each row is truncated toward zero before summing, as in ``region_totals``,
+    so a region's months add up to its total. Rows with no date form their own
+    group with NULL year and month.
+    """
+    keys = [key, "ano", "mes_numerico", "mes_traduzido"]
+    return (
+        silver.groupBy(*keys)
+        .agg(F.sum(F.col(value).cast("long")).alias(out))
+        .orderBy(*[F.col(k).asc_nulls_first() for k in keys[:3]])
+    )
+
+
 def state_totals(
     silver: DataFrame,
     keys: Sequence[str] = presets.STATE_COLUMNS,

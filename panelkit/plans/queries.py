@@ -203,6 +203,11 @@ def state_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.state_totals(_silver_rows(spark, sf_dir))
 
 
+def monthly_region_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Smoothed new cases by region and calendar month, each row truncated."""
+    return reports.monthly_region_totals(layers.silver_transform(case_reports(spark, sf_dir)))
+
+
 def municipal_region_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Region totals over municipal rows only (no subtotals counted twice)."""
     rows = shaping.municipal_rows(_normalized(spark, sf_dir))

@@ -242,3 +242,8 @@ SELECT coalesce(b.regiao, a.regiao) AS regiao, b.total_casos AS total_before, a.
     coalesce(a.total_casos, 0) - coalesce(b.total_casos, 0) AS change
 FROM b FULL OUTER JOIN a ON b.regiao IS NOT DISTINCT FROM a.regiao
 ORDER BY regiao NULLS FIRST"""
+
+MONTHLY_REGION_TOTALS = f"""
+SELECT regiao, ano, mes_numerico, mes_traduzido, CAST(sum(trunc(casos_novos_suavizado)) AS BIGINT) AS total_casos
+FROM ({SILVER_ROWS}) GROUP BY regiao, ano, mes_numerico, mes_traduzido
+ORDER BY regiao NULLS FIRST, ano NULLS FIRST, mes_numerico NULLS FIRST"""

@@ -122,3 +122,13 @@ def test_replace_catalog_table_creates_namespace(spark):
     catalog.replace_catalog_table(spark, _frame(spark, 2, extra=True), "fresh_ns.t")
     t = spark.table("fresh_ns.t")
     assert t.columns == ["k", "v", "x"] and t.count() == 2
+
+
+def test_landing_file_audit_reports_every_file(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    reordered = list(reversed(NAMES))
+    _write(folder, "a.csv", "\n".join([";".join(NAMES), _line(_record()), _line(_record()), ""]))
+    _write(folder, "b.csv", "\r\n".join([";".join(reordered), _line(_record(), reordered)]))
+    _write(folder, "c.csv", "\n".join([";".join(NAMES[:-1] + ["interior"]), _line(_record())]))
+    got = [tuple(r) for r in landing.landing_file_audit(spark, folder).collect()]
+    assert got == [("a.csv", True, True, 2), ("b.csv", True, False, 1), ("c.csv", False, False, 1)]

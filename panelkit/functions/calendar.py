@@ -60,7 +60,7 @@ def season(date: str | Column) -> Column:
     """Southern-hemisphere season, both ends of each range inclusive.
 
     A NULL date matches no range and falls through to the last season,
-    Primavera, as the original rule does.
+    Primavera, so silver rows without a date still carry a season label.
     """
     d = _col(date)
     month_day = F.month(d) * 100 + F.dayofmonth(d)

@@ -108,7 +108,7 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def tile_links(tiles: list[np.ndarray], radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare one tile with itself or with another: (member, root) for each group of linked fingerprints."""
-    a, b = tiles[0], tiles[-1]
+    a, b = (t.view(np.uint64) for t in (tiles[0], tiles[-1]))  # bits of signed numbers are counted without their sign
     shift = 0 if len(tiles) == 1 else len(a)
     prints = a if len(tiles) == 1 else np.concatenate((a, b))
     root = np.arange(len(prints))
@@ -118,7 +118,7 @@ def tile_links(tiles: list[np.ndarray], radius: int) -> tuple[np.ndarray, np.nda
         i, j = np.nonzero(np.bitwise_count(a[at : at + rows, None] ^ b[None, skip:]) <= radius)
         _join(root, i + at, j + skip + shift)
     member = np.nonzero(root != np.arange(len(prints)))[0]
-    return prints[member], prints[root[member]]
+    return prints[member].view(np.int64), prints[root[member]].view(np.int64)
 
 
 def _join(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:

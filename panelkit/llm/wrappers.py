@@ -118,11 +118,13 @@ def _in_article(path: tuple[str, ...], main: str | None) -> bool:
 def outline(page: str) -> str:
     """The page's containers and text slots in order, with repeated runs folded, as JSON."""
     parts: list[list] = []
+    new_block = True
     for kind, value, path in walk(page):
-        if kind == "text" and value.strip() and not any(map(_is_aside, path)):
-            unit = "/".join(path)
-            if not parts or parts[-1][0] != [unit]:
-                parts.append([[unit], False, False])
+        if kind == "text" and value.strip() and new_block and not any(map(_is_aside, path)):
+            parts.append([["/".join(path)], False, False])
+            new_block = False
+        elif kind == "break":
+            new_block = True
     return json.dumps(fold(parts), ensure_ascii=False)
 
 

@@ -13,9 +13,11 @@ jobs only add reading and writing.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelkit import presets
 from panelkit.functions.calendar import add_calendar_features
@@ -24,9 +26,11 @@ from panelkit.operators.outliers import zscore_filter_global
 from panelkit.operators.sequence import smooth, tie_break_order
 from panelkit.operators.smoothing import smooth_series
 from panelkit.sources import fs
-from panelkit.sources.landing import read_landing_csv
+from panelkit.sources.landing import parse_landing, readable, rejected
 from panelkit.sources.tables import append_once, read_table, write_table
 
+log = logging.getLogger(__name__)
+
 SILVER_TAIL = ("z_score", presets.SMOOTHED_COLUMN, presets.SMOOTHED_TOTAL_COLUMN)
 GOLD_TABLES = ("cases_per_region", "cases_per_state")
 
@@ -74,20 +78,35 @@ def single_series(
 # --- jobs --------------------------------------------------------------------
 
 
-def bronze_job(spark: SparkSession, landing_path: str, bronze_path: str, fmt: str = "parquet") -> str:
+def bronze_job(
+    spark: SparkSession,
+    landing_path: str,
+    bronze_path: str,
+    fmt: str = "parquet",
+    schema: StructType = presets.PANEL_SCHEMA,
+) -> str:
     """Land every CSV file of ``landing_path`` in the bronze table, replacing it.
 
     Headers are validated before writing, so a bad landing set leaves bronze
-    untouched.
+    untouched. Lines that cannot be read are counted during the write and, if
+    there are any, written with their text to ``<bronze_path>_rejects``. Pass
+    ``presets.EXPORT_SCHEMA`` for files under the export's own column names,
+    which silver then normalises.
     """
-    rows = read_landing_csv(spark, landing_path)
-    write_table(rows, bronze_path, "overwrite", fmt)
+    parsed = parse_landing(spark, landing_path, schema)
+    seen = Observation()
+    counted = parsed.observe(seen, F.count_if(F.col("_reason").isNotNull()).alias("rejected"))
+    write_table(readable(counted), bronze_path, "overwrite", fmt)
+    if seen.get["rejected"]:
+        log.warning("%s landing line(s) could not be read", seen.get["rejected"])
+        write_table(rejected(parsed), f"{bronze_path.rstrip('/')}_rejects", "overwrite", fmt)
     return bronze_path
 
 
 def silver_job(spark: SparkSession, bronze_path: str, silver_path: str, fmt: str = "parquet") -> str:
-    """Rebuild silver in full from bronze."""
-    write_table(silver_transform(read_table(spark, bronze_path, fmt)), silver_path, "overwrite", fmt)
+    """Rebuild silver in full from bronze, whether a batch or the stream filled it."""
+    bronze = read_table(spark, bronze_path, fmt).drop("batch_id")  # the stream's folder name, not a column of the panel
+    write_table(silver_transform(bronze), silver_path, "overwrite", fmt)
     return silver_path
 
 

@@ -44,6 +44,15 @@ def _silver_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _smooth_series(_normalized(spark, sf_dir))
 
 
+#: What the totals by region and state depend on.
+_TOTALS_VIEW = ("regiao", "coduf", "estado", "municipio", "data", "casos_novos")
+
+
+def _smoothed_for_totals(bronze: DataFrame) -> DataFrame:
+    """Smoothed rows with only the columns that totals need, so that no other is read or shuffled."""
+    return _smooth_series(shaping.normalize(bronze).select(*_TOTALS_VIEW))
+
+
 def _focus(df: DataFrame):
     """The default place of the single-place queries, as a scalar subquery."""
     return shaping.most_reported(df)
@@ -195,29 +204,30 @@ def smooth_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def region_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Smoothed new cases by region, each row truncated before summing."""
-    return reports.region_totals(_silver_rows(spark, sf_dir))
+    return reports.region_totals(_smoothed_for_totals(case_reports(spark, sf_dir)))
 
 
 def state_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Smoothed new cases by state code and state, untruncated."""
-    return reports.state_totals(_silver_rows(spark, sf_dir))
+    return reports.state_totals(_smoothed_for_totals(case_reports(spark, sf_dir)))
 
 
 def monthly_region_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Smoothed new cases by region and calendar month, each row truncated."""
-    return reports.monthly_region_totals(layers.silver_transform(case_reports(spark, sf_dir)))
+    smoothed = _smoothed_for_totals(case_reports(spark, sf_dir))
+    return reports.monthly_region_totals(calendar.add_calendar_features(smoothed))
 
 
 def municipal_region_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Region totals over municipal rows only (no subtotals counted twice)."""
-    rows = shaping.municipal_rows(_normalized(spark, sf_dir))
-    return reports.region_totals(_smooth_series(rows))
+    rows = shaping.municipal_rows(case_reports(spark, sf_dir))
+    return reports.region_totals(_smoothed_for_totals(rows))
 
 
 def municipal_state_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """State totals over municipal rows only."""
-    rows = shaping.municipal_rows(_normalized(spark, sf_dir))
-    return reports.state_totals(_smooth_series(rows))
+    rows = shaping.municipal_rows(case_reports(spark, sf_dir))
+    return reports.state_totals(_smoothed_for_totals(rows))
 
 
 def chart_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -232,17 +242,22 @@ def chart_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 _SLICE_VIEW = ("estado", "municipio", "data", "casos_novos")
 
 
+def _focus_history(df: DataFrame) -> DataFrame:
+    """All rows of the focus place. Its name is part of the series key, so whole series remain."""
+    return shaping.normalize(df).select(*_SLICE_VIEW).where(F.col("municipio") == _focus(df))
+
+
 def zscore_then_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The focus place's rows kept by the full-history per-series filter."""
     df = case_reports(spark, sf_dir)
-    scored = outliers.zscore_filter(shaping.normalize(df))
+    scored = outliers.zscore_filter(_focus_history(df))
     return shaping.series_slice(scored, _focus(df), DEFAULT_CUTOFF).select(*_SLICE_VIEW, "z_score")
 
 
 def smooth_then_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The focus place's full-history silver values before the cut-off."""
     df = case_reports(spark, sf_dir)
-    silver = _smooth_series(shaping.normalize(df))
+    silver = _smooth_series(_focus_history(df))
     return shaping.series_slice(silver, _focus(df), DEFAULT_CUTOFF).select(
         *_SLICE_VIEW, "z_score", presets.SMOOTHED_COLUMN, presets.SMOOTHED_TOTAL_COLUMN
     )
@@ -301,8 +316,8 @@ def delivery_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     stored = case_reports(spark, sf_dir)
     grown = stored.unionByName(read_parquet(spark, fs.join(sf_dir, "report_revisions.parquet")))
-    before = reports.region_totals(_smooth_series(shaping.normalize(stored))).withColumnRenamed("total_casos", "total_before")
-    after = reports.region_totals(_smooth_series(shaping.normalize(grown))).withColumnRenamed("total_casos", "total_after")
+    before = reports.region_totals(_smoothed_for_totals(stored)).withColumnRenamed("total_casos", "total_before")
+    after = reports.region_totals(_smoothed_for_totals(grown)).withColumnRenamed("total_casos", "total_after")
     both = before.join(after, before["regiao"].eqNullSafe(after["regiao"]), "full_outer")
     return both.select(
         F.coalesce(before["regiao"], after["regiao"]).alias("regiao"),

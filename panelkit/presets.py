@@ -57,6 +57,13 @@ RENAME_MAP: dict[str, str] = {
     "interior/metropolitana": "interior_metropolitana",
 }
 
+# The panel's columns as the public export spells them.
+_EXPORT_NAMES = {new: old for old, new in RENAME_MAP.items()} | {
+    "recuperados_novos": "Recuperadosnovos",
+    "em_acompanhamento_novos": "emAcompanhamentoNovos",
+}
+EXPORT_SCHEMA = StructType([StructField(_EXPORT_NAMES.get(n, n), dtype, True) for n, dtype in PANEL_COLUMNS])
+
 # A series is the rows sharing these two columns, compared as exact text, NULL
 # equal to NULL (state rows have no municipio, country rows neither).
 SERIES_KEYS: tuple[str, ...] = ("estado", "municipio")

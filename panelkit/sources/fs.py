@@ -1,7 +1,7 @@
 """Small file-system helpers over the cluster's Hadoop file system.
 
 They work on any path the session can read (local, HDFS, object stores), and
-only touch metadata: listing folders, testing for a path, writing a marker.
+only touch metadata: listing folders, testing for a path, moving files.
 """
 
 from __future__ import annotations
@@ -32,10 +32,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (and its parent folders)."""
-    fs, p = _fs_and_path(spark, path)
-    fs.create(p, True).close()
+def move_files(spark: SparkSession, source: str, target: str) -> int:
+    """Move the visible files of a folder into another one of the same store; return how many."""
+    fs, p = _fs_and_path(spark, source)
+    _, into = _fs_and_path(spark, target)
+    moved = 0
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            if not fs.rename(status.getPath(), into):
+                raise OSError(f"could not move {status.getPath()} to {target}")
+            moved += 1
+    return moved
 
 
 def join(base: str, *parts: str) -> str:

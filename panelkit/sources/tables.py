@@ -62,16 +62,17 @@ def write_table(df: DataFrame, path: str, mode: str = "append", fmt: str = "parq
 
 
 def append_once(df: DataFrame, path: str, delivery_id: str, fmt: str = "parquet") -> bool:
-    """Append a delivery unless a marker says it was already appended.
+    """Append a delivery exactly once, however often the job is stopped and run again.
 
-    The marker ``_deliveries/<id>`` inside the table folder is hidden from
-    readers and written right after the append commits. Returns True if rows
-    were appended.
+    The delivery is first written in full to ``<path>/_deliveries/<id>``, which
+    readers do not see. Its files are then moved into the table one by one. A
+    restart finds the complete copy and moves the files that are still there.
+    Returns True if this call moved any. Tables must be plain folders of files.
     """
     spark = df.sparkSession
-    marker = fs.join(path, "_deliveries", delivery_id)
-    if fs.exists(spark, marker):
-        return False
-    write_table(df, path, "append", fmt)
-    fs.touch(spark, marker)
-    return True
+    staged = fs.join(path, "_deliveries", delivery_id)
+    if not fs.exists(spark, fs.join(staged, "_SUCCESS")):
+        if table_exists(spark, path):
+            check_schema(df.schema, read_table(spark, path, fmt).schema)
+        df.write.format(fmt).mode("overwrite").save(staged)
+    return fs.move_files(spark, staged, path) > 0

@@ -3,8 +3,8 @@
 The file source watches the landing folder and hands each micro-batch of newly
 arrived files to ``foreachBatch``. There, each file's header is read and
 checked and the fields are bound by name (``panelkit.sources.landing``); rows
-of good files are appended to bronze and files with a wrong header are
-recorded in a rejects table instead of stopping the stream.
+of good files are appended to bronze. Files with a wrong header, and lines that
+cannot be read, are recorded in a rejects table instead of stopping the stream.
 
 Exactly once: the source records in its checkpoint which files belong to which
 batch, and a restarted query replays an unfinished batch with the same files
@@ -16,67 +16,45 @@ batch folders.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from panelkit import presets
 from panelkit.operators.keys import broadcast_row_limit
 from panelkit.sources import fs
-from panelkit.sources.landing import NULL_TOKEN, bind_by_header, file_headers
-
-log = logging.getLogger(__name__)
-
-
-def _raw_stream(spark: SparkSession, landing_path: str, width: int, delimiter: str) -> DataFrame:
-    raw_schema = StructType([StructField(f"_f{i}", StringType(), True) for i in range(width)])
-    return (
-        spark.readStream.format("csv")
-        .schema(raw_schema)
-        .option("header", False)
-        .option("sep", delimiter)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_TOKEN)
-        .option("emptyValue", "")
-        .option("encoding", "UTF-8")
-        .load(landing_path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-        )
-    )
-
-
-def _batch_writer(bronze_path: str, rejects_path: str, schema: StructType, fmt: str):
+from panelkit.sources.landing import (
+    WRONG_HEADER,
+    bind_by_header,
+    file_headers,
+    numbered,
+    readable,
+    rejected,
+    text_lines,
+)
+
+#: The file source ignores files much older than the newest one it has seen. Late
+#: files count here, so the limit is a century. The checkpoint then remembers the
+#: name of every file ever loaded.
+MAX_FILE_AGE = "36500d"
+
+
+def _batch_writer(bronze_path: str, rejects_path: str, schema: StructType, fmt: str, delimiter: str = ";"):
     names = schema.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.withColumn("_line", F.monotonically_increasing_id())
-        headers = file_headers(raw, names).select("_file", "_header", "_header_line", "_valid")
-        headers = headers.cache()  # one row per file, reused by the check and the bind
+        lines = numbered(batch)
+        headers = file_headers(lines, names, delimiter).cache()  # one row per file, used several times
         try:
-            files = headers.count()
-            bad = headers.where(~F.col("_valid"))
-            n_bad = bad.count()
-            if n_bad:
-                log.warning("batch %s: %s landing file(s) with a wrong header skipped", batch_id, n_bad)
-                (
-                    bad.select(
-                        F.col("_file").alias("file_path"),
-                        F.concat_ws(";", "_header").alias("header"),
-                    )
-                    .write.format(fmt)
-                    .mode("overwrite")
-                    .save(fs.join(rejects_path, f"batch_id={batch_id}"))
-                )
-            good = headers.where(F.col("_valid"))
-            rows = bind_by_header(raw, good, schema, broadcast_headers=files <= broadcast_row_limit(batch.sparkSession))
-            rows.write.format(fmt).mode("overwrite").save(fs.join(bronze_path, f"batch_id={batch_id}"))
+            small = headers.count() <= broadcast_row_limit(batch.sparkSession)
+            parsed = bind_by_header(lines, headers.where("_valid"), schema, small, delimiter)
+            wrong = headers.where("NOT _valid").select(
+                F.col("_file").alias("file_path"), F.col("_header_text").alias("line"), F.lit(WRONG_HEADER).alias("reason")
+            )
+            rejects = wrong.union(rejected(parsed))
+            rejects.write.format(fmt).mode("overwrite").save(fs.join(rejects_path, f"batch_id={batch_id}"))
+            readable(parsed).write.format(fmt).mode("overwrite").save(fs.join(bronze_path, f"batch_id={batch_id}"))
         finally:
             headers.unpersist()
 
@@ -96,8 +74,8 @@ def start_landing_stream(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the ingestion query; ``available_now`` processes what has arrived and stops."""
-    raw = _raw_stream(spark, landing_path, len(schema.fields), delimiter)
-    writer = raw.writeStream.foreachBatch(_batch_writer(bronze_path, rejects_path, schema, fmt)).option(
+    lines = text_lines(spark.readStream.option("maxFileAge", MAX_FILE_AGE), landing_path)
+    writer = lines.writeStream.foreachBatch(_batch_writer(bronze_path, rejects_path, schema, fmt, delimiter)).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -127,7 +105,7 @@ def read_bronze(spark: SparkSession, bronze_path: str, schema: StructType = pres
 
 
 def read_rejects(spark: SparkSession, rejects_path: str, fmt: str = "parquet") -> DataFrame:
-    """Files the stream skipped because of a wrong header."""
+    """What the stream set aside: files with a wrong header (with that line) and unreadable lines."""
     if not fs.exists(spark, rejects_path):
-        return spark.createDataFrame([], "file_path string, header string, batch_id bigint")
-    return spark.read.format(fmt).load(rejects_path).select("file_path", "header", "batch_id")
+        return spark.createDataFrame([], "file_path string, line string, reason string, batch_id bigint")
+    return spark.read.format(fmt).load(rejects_path).select("file_path", "line", "reason", "batch_id")

@@ -69,6 +69,56 @@ def test_bad_header_fails_and_bronze_is_kept(spark, scratch):
     assert tables.read_table(spark, bronze).count() == 1
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        ";".join([*NAMES, "extra"]) + "\n" + _line(_record()) + ";x",
+        ";".join(NAMES[:-1]) + "\n" + _line(_record()).rpartition(";")[0],
+        "",
+    ],
+)
+def test_wide_narrow_and_empty_files_fail_and_bronze_is_kept(spark, scratch, text):
+    folder, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    _write(folder, "a.csv", "\n".join([";".join(NAMES), _line(_record())]))
+    layers.bronze_job(spark, folder, bronze)
+    _write(folder, "b.csv", text)
+    with pytest.raises(landing.LandingHeaderError):
+        layers.bronze_job(spark, folder, bronze)
+    assert tables.read_table(spark, bronze).count() == 1
+    audit = {r.file_name: r.header_valid for r in landing.landing_file_audit(spark, folder).collect()}
+    assert audit == {"a.csv": True, "b.csv": False}
+
+
+def test_carriage_returns_inside_values_survive(spark, scratch):
+    _write(scratch, "a b%é.csv", "\r\n".join([";".join(NAMES), _line(_record(municipio="Be\rlém"))]))
+    assert [r.municipio for r in landing.read_landing_csv(spark, scratch).collect()] == ["Be\rlém"]
+
+
+def test_unreadable_lines_are_set_aside_with_their_text(spark, scratch):
+    folder, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    # damaged on purpose: a count, a date and the number of fields
+    bad = [_line(_record(casos_novos="12.5x")), _line(_record(data="03/02/2021")), "Norte;PA;Belém"]
+    _write(folder, "a.csv", "\n".join([";".join(NAMES), _line(_record()), *bad]))
+    layers.bronze_job(spark, folder, bronze)
+    assert tables.read_table(spark, bronze).count() == 1
+    rejects = {r.line: r.reason for r in tables.read_table(spark, bronze + "_rejects").collect()}
+    assert rejects == {bad[0]: "unreadable value", bad[1]: "unreadable value", bad[2]: "wrong number of fields"}
+    with pytest.raises(Exception, match="unreadable value|wrong number of fields"):
+        landing.read_landing_csv(spark, folder).collect()
+
+
+def test_files_under_the_export_names_reach_gold(spark, scratch):
+    names = presets.EXPORT_SCHEMA.fieldNames()
+    rows = [_line(_record(casos_novos=str(n), data=f"2021-01-0{n}")) for n in (1, 2, 3)]
+    folder = os.path.join(scratch, "landing")
+    _write(folder, "a.csv", "\n".join([";".join(names), *rows]))
+    bronze = layers.bronze_job(spark, folder, os.path.join(scratch, "bronze"), schema=presets.EXPORT_SCHEMA)
+    silver = layers.silver_job(spark, bronze, os.path.join(scratch, "silver"))
+    layers.gold_job(spark, silver, os.path.join(scratch, "gold"))
+    totals = layers.read_region_totals(spark, os.path.join(scratch, "gold")).collect()
+    assert [tuple(r) for r in totals] == [("Norte", 2)]  # 1 and 3 lie a deviation from the mean
+
+
 def _frame(spark, n, extra=False):
     schema = "k int, v string" + (", x int" if extra else "")
     return spark.createDataFrame([(i, f"v{i}") + ((1,) if extra else ()) for i in range(n)], schema)
@@ -104,6 +154,22 @@ def test_append_once_is_idempotent(spark, scratch):
     assert tables.read_table(spark, path).count() == 5
 
 
+def test_delivery_interrupted_before_its_move_is_present_once(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "t")
+    tables.write_table(_frame(spark, 3), path, "overwrite")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables.fs, "move_files", stop)
+        with pytest.raises(OSError):
+            tables.append_once(_frame(spark, 2), path, "d1")
+    assert tables.read_table(spark, path).count() == 3
+    assert tables.append_once(_frame(spark, 2), path, "d1") is True
+    assert sorted(r.v for r in tables.read_table(spark, path).collect()) == ["v0", "v0", "v1", "v1", "v2"]
+
+
 def test_catalog_import_replaces_schemas(spark, scratch):
     root = os.path.join(scratch, "tree")
     for schema, table, n in (("geo", "region", 5), ("geo", "nation", 25), ("sales", "orders", 7)):

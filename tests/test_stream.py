@@ -1,6 +1,7 @@
 import os
 
 from panelkit import presets
+from panelkit.plans import layers
 from panelkit.streaming import landing_stream
 
 NAMES = list(presets.PANEL_NAMES)
@@ -43,13 +44,13 @@ def test_replayed_batch_replaces_its_own_rows(spark, scratch):
     """A batch run again after a failure (same id, same files) must not add rows twice."""
     from pyspark.sql import functions as F
 
-    from panelkit.sources.landing import _raw_fields
+    from panelkit.sources.landing import text_lines
     from panelkit.streaming.landing_stream import _batch_writer
 
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     _file(inbox, "a.csv", NAMES, [_row(1), _row(2), _row(2)])
-    raw = _raw_fields(spark, inbox, len(NAMES), ";").drop("_line")
+    raw = text_lines(spark.read, inbox)
     bronze, rejects = os.path.join(scratch, "bronze"), os.path.join(scratch, "rejects")
     write = _batch_writer(bronze, rejects, presets.PANEL_SCHEMA, "parquet")
     write(raw, 0)
@@ -57,3 +58,30 @@ def test_replayed_batch_replaces_its_own_rows(spark, scratch):
     out = landing_stream.read_bronze(spark, bronze)
     assert sorted(r.casos_novos for r in out.collect()) == [1, 2, 2]
     assert out.where(F.col("municipio").isNull()).count() == 0
+
+
+def test_late_files_and_unreadable_lines(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    paths = [os.path.join(scratch, d) for d in ("bronze", "ckpt", "rejects")]
+    _file(inbox, "new.csv", NAMES, [_row(1)])
+    landing_stream.ingest_available(spark, inbox, *paths)
+    _file(inbox, "late.csv", NAMES, [_row(2), "cut;short"])
+    month_ago = os.path.getmtime(os.path.join(inbox, "new.csv")) - 30 * 86400
+    os.utime(os.path.join(inbox, "late.csv"), (month_ago, month_ago))
+    _file(inbox, "wide.csv", [*NAMES, "extra"], [_row(3) + ";x"])
+    landing_stream.ingest_available(spark, inbox, *paths)
+    landing_stream.ingest_available(spark, inbox, *paths)
+    assert sorted(r.casos_novos for r in landing_stream.read_bronze(spark, paths[0]).collect()) == [1, 2]
+    rejects = {(os.path.basename(r.file_path), r.reason) for r in landing_stream.read_rejects(spark, paths[2]).collect()}
+    assert rejects == {("late.csv", "wrong number of fields"), ("wide.csv", "wrong header")}
+
+
+def test_silver_over_a_streamed_bronze_has_the_usual_columns(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    bronze, ckpt, rejects = (os.path.join(scratch, d) for d in ("bronze", "ckpt", "rejects"))
+    _file(inbox, "a.csv", NAMES, [_row(i) for i in range(5)])
+    landing_stream.ingest_available(spark, inbox, bronze, ckpt, rejects)
+    silver = layers.silver_job(spark, bronze, os.path.join(scratch, "silver"))
+    assert len(spark.read.parquet(silver).columns) == 26

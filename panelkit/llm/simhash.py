@@ -81,21 +81,24 @@ def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     ``prints`` has one column of different 64-bit numbers.
     """
     ones = prints.select(F.col(prints.columns[0]).alias("print")).withColumn("ones", F.bit_count("print"))
-    split = {r["ones"]: math.ceil(r["n"] / TILE) for r in ones.groupBy("ones").agg(F.count("*").alias("n")).collect()}
-    tiles = [(p, i) for p in sorted(split) for i in range(split[p])]
-    partners = [
-        (*a, f"{a[0]}.{a[1]}-{b[0]}.{b[1]}") for a in tiles for b in tiles if a <= b and b[0] - a[0] <= radius
-    ] + [(*b, f"{a[0]}.{a[1]}-{b[0]}.{b[1]}") for a in tiles for b in tiles if a < b and b[0] - a[0] <= radius]
+    parts = {r["ones"]: math.ceil(r["n"] / TILE) for r in ones.groupBy("ones").agg(F.count("*").alias("n")).collect()}
+    near = [(p, q, parts[q]) for p in parts for q in parts if abs(p - q) <= radius]
     spark = prints.sparkSession
-    pairs = spark.createDataFrame(partners, "ones int, part int, pair string")
-    parts = spark.createDataFrame(list(split.items()), "ones int, parts int")
-    packed = (
-        ones.join(F.broadcast(parts), "ones")
+    cuts = F.broadcast(spark.createDataFrame(list(parts.items()), "ones int, parts int"))  # one row for each of 65 counts
+    near = F.broadcast(spark.createDataFrame(near, "ones int, other int, others int"))
+    tiles = (
+        ones.join(cuts, "ones")
         .withColumn("part", F.pmod(F.xxhash64("print"), "parts").cast("int"))
         .groupBy("ones", "part")
         .agg(F.collect_list("print").alias("prints"))
     )
-    both = packed.join(pairs, ["ones", "part"]).groupBy("pair").agg(F.collect_list("prints").alias("tiles"))
+    partners = tiles.join(near, "ones").withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+    one, two = (F.struct(F.col(n).alias("ones"), F.col(i).alias("part")) for n, i in (("ones", "part"), ("other", "other_part")))
+    both = (
+        partners.select(F.least(one, two).alias("first"), F.greatest(one, two).alias("second"), "prints")
+        .groupBy("first", "second")  # one tile where it meets itself, else two
+        .agg(F.collect_list("prints").alias("tiles"))
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

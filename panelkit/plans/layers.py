@@ -21,13 +21,14 @@ from pyspark.sql.types import StructType
 
 from panelkit import presets
 from panelkit.functions.calendar import add_calendar_features
-from panelkit.operators import reports, shaping
+from panelkit.operators import localities, reports, shaping
 from panelkit.operators.outliers import zscore_filter_global
 from panelkit.operators.sequence import smooth, tie_break_order
 from panelkit.operators.smoothing import smooth_series
+from panelkit.runtime import materialize
 from panelkit.sources import fs
 from panelkit.sources.landing import parse_landing, readable, rejected
-from panelkit.sources.tables import append_once, read_table, write_table
+from panelkit.sources.tables import append_once, check_schema, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -168,3 +169,16 @@ def delivery_rebuild(
     silver_job(spark, bronze_path, silver_path, fmt)
     gold_job(spark, silver_path, gold_path, fmt)
     return read_region_totals(spark, gold_path, fmt)
+
+
+def merge_delivery(spark: SparkSession, delivery: DataFrame, bronze_path: str, fmt: str = "parquet") -> str:
+    """Replace bronze with its rows merged with a delivery that restates some days.
+
+    The delivery's columns and types must equal bronze's. The merged rows are
+    first written in full to the checkpoint folder, so bronze is only touched
+    once the merge has succeeded.
+    """
+    stored = read_table(spark, bronze_path, fmt)
+    check_schema(delivery.schema, stored.schema)
+    write_table(materialize(localities.merge_delivery(stored, delivery), "merged-bronze"), bronze_path, "overwrite", fmt)
+    return bronze_path

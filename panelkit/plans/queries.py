@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.functions import calendar
-from panelkit.operators import outliers, quality, reports, sequence, shaping
+from panelkit.operators import localities, outliers, quality, reports, sequence, shaping
 from panelkit.operators.smoothing import smooth_series as _smooth_series
 from panelkit.plans import layers
 from panelkit.runtime import scratch_path
@@ -299,6 +299,39 @@ def gold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layers.read_region_totals(spark, fs.join(work, "gold"))
 
 
+# --- localities --------------------------------------------------------------
+
+
+def unify_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The panel with one spelling for each municipality code."""
+    return localities.unify_names(case_reports(spark, sf_dir))
+
+
+def panel_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest cases and deaths of every locality, with incidence, mortality and lethality."""
+    return localities.indicators(unify_names(spark, sf_dir))
+
+
+def missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stretches of days that municipalities have not reported."""
+    return localities.missing_days(unify_names(spark, sf_dir))
+
+
+def subtotal_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily figures of the states and the country beside the sums over their municipalities."""
+    return localities.reconcile_subtotals(unify_names(spark, sf_dir))
+
+
+def weekly_incidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Smoothed new cases per 100,000 people by region and epidemiological week."""
+    return localities.weekly_incidence(case_reports(spark, sf_dir))
+
+
+def case_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every municipality's expected new cases for the two weeks from the cut-off date."""
+    return localities.forecast(case_reports(spark, sf_dir), DEFAULT_CUTOFF)
+
+
 # --- panel health ------------------------------------------------------------
 
 

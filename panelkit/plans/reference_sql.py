@@ -247,3 +247,73 @@ MONTHLY_REGION_TOTALS = f"""
 SELECT regiao, ano, mes_numerico, mes_traduzido, CAST(sum(trunc(casos_novos_suavizado)) AS BIGINT) AS total_casos
 FROM ({SILVER_ROWS}) GROUP BY regiao, ano, mes_numerico, mes_traduzido
 ORDER BY regiao NULLS FIRST, ano NULLS FIRST, mes_numerico NULLS FIRST"""
+
+UNIFIED_NAMES = f"""
+    WITH spellings AS (
+        SELECT codmun, municipio, count(*) AS n FROM case_reports
+        WHERE codmun IS NOT NULL AND municipio IS NOT NULL GROUP BY ALL
+    ),
+    chosen AS (
+        SELECT codmun, municipio AS name FROM spellings
+        QUALIFY row_number() OVER (PARTITION BY codmun ORDER BY n DESC, municipio) = 1
+    )
+    SELECT {ALL_COLUMNS.replace("municipio,", "coalesce(name, municipio) AS municipio,")}
+    FROM case_reports LEFT JOIN chosen USING (codmun)"""
+
+PANEL_INDICATORS = f"""
+    WITH named AS ({UNIFIED_NAMES}),
+    latest AS (
+        SELECT estado, municipio, max(data) AS data,
+            (list(casos_acumulados ORDER BY data DESC, casos_acumulados DESC) FILTER (casos_acumulados IS NOT NULL))[1] AS casos,
+            (list(obitos_acumulados ORDER BY data DESC, obitos_acumulados DESC) FILTER (obitos_acumulados IS NOT NULL))[1] AS obitos,
+            max(populacao_tcu_2019) AS populacao
+        FROM named WHERE data IS NOT NULL GROUP BY estado, municipio
+    )
+    SELECT *, casos / nullif(populacao, 0) * 100000 AS incidencia, obitos / nullif(populacao, 0) * 100000 AS mortalidade,
+        obitos / nullif(casos, 0) * 100 AS letalidade
+    FROM latest"""
+
+MISSING_DAYS = f"""
+    WITH reported AS (SELECT DISTINCT estado, municipio, CAST(data AS DATE) AS data FROM ({UNIFIED_NAMES})
+        WHERE municipio IS NOT NULL AND data IS NOT NULL),
+    firsts AS (SELECT estado, municipio, min(data) AS since FROM reported GROUP BY ALL),
+    calendar AS (
+        SELECT estado, municipio, CAST(unnest(generate_series(since, (SELECT max(data) FROM reported), INTERVAL 1 DAY)) AS DATE) AS data
+        FROM firsts
+    ),
+    absent AS (SELECT * FROM calendar EXCEPT SELECT * FROM reported),
+    runs AS (
+        SELECT *, data - CAST(row_number() OVER (PARTITION BY estado, municipio ORDER BY data) AS INTEGER) AS run FROM absent
+    )
+    SELECT estado, municipio, min(data) AS primeiro_dia, max(data) AS ultimo_dia, count(*) AS dias
+    FROM runs GROUP BY estado, municipio, run"""
+
+SUBTOTAL_RECONCILIATION = f"""
+    WITH daily AS (SELECT estado, municipio, data, avg(casos_novos) AS casos FROM ({UNIFIED_NAMES})
+        WHERE data IS NOT NULL GROUP BY ALL),
+    compared AS (
+        SELECT s.estado, s.data, any_value(s.casos) AS informados, sum(m.casos) AS somados, count(m.casos) AS municipios
+        FROM daily s LEFT JOIN daily m
+            ON m.data = s.data AND m.municipio IS NOT NULL AND (s.estado IS NULL OR m.estado = s.estado)
+        WHERE s.municipio IS NULL GROUP BY s.estado, s.data
+    )
+    SELECT estado, data, informados, somados, municipios, informados - somados AS diferenca FROM compared"""
+
+WEEKLY_INCIDENCE = f"""
+    WITH towns AS (SELECT regiao, codmun, max(populacao_tcu_2019) AS people FROM case_reports
+        WHERE municipio IS NOT NULL AND codmun IS NOT NULL GROUP BY ALL),
+    people AS (SELECT regiao, sum(people) AS populacao FROM towns GROUP BY regiao),
+    weeks AS (
+        SELECT regiao, CAST(data AS DATE) - CAST(dayofweek(data) AS INTEGER) AS sunday, sum(casos_novos_suavizado) AS casos
+        FROM ({_MUNICIPAL_SMOOTHED}) WHERE data IS NOT NULL GROUP BY ALL
+    )
+    SELECT regiao, sunday, CAST((dayofyear(sunday + 3) + 6) // 7 AS INTEGER) AS week, casos,
+        CAST(coalesce(populacao, 0) AS BIGINT) AS populacao, casos / nullif(populacao, 0) * 100000 AS incidencia
+    FROM weeks LEFT JOIN people USING (regiao)"""
+
+MERGED_DELIVERY = f"""
+    SELECT {ALL_COLUMNS} FROM report_revisions
+    UNION
+    SELECT {ALL_COLUMNS} FROM case_reports c WHERE NOT EXISTS (
+        SELECT 1 FROM report_revisions r WHERE r.data = c.data
+            AND r.estado IS NOT DISTINCT FROM c.estado AND r.municipio IS NOT DISTINCT FROM c.municipio)"""

@@ -28,7 +28,7 @@ from panelkit.operators.smoothing import smooth_series
 from panelkit.runtime import materialize
 from panelkit.sources import fs
 from panelkit.sources.landing import parse_landing, readable, rejected
-from panelkit.sources.tables import append_once, check_schema, read_table, write_table
+from panelkit.sources.tables import append_once, check_schema, read_table, table_exists, write_table
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +85,7 @@ def bronze_job(
     bronze_path: str,
     fmt: str = "parquet",
     schema: StructType = presets.PANEL_SCHEMA,
+    **options,
 ) -> str:
     """Land every CSV file of ``landing_path`` in the bronze table, replacing it.
 
@@ -92,15 +93,18 @@ def bronze_job(
     untouched. Lines that cannot be read are counted during the write and, if
     there are any, written with their text to ``<bronze_path>_rejects``. Pass
     ``presets.EXPORT_SCHEMA`` for files under the export's own column names,
-    which silver then normalises.
+    which silver then normalises. ``options`` are those of ``parse_landing``,
+    such as ``skip_wrong_files`` to set files with a wrong header aside too.
     """
-    parsed = parse_landing(spark, landing_path, schema)
+    parsed = parse_landing(spark, landing_path, schema, **options)
+    rejects_path = f"{bronze_path.rstrip('/')}_rejects"
     seen = Observation()
     counted = parsed.observe(seen, F.count_if(F.col("_reason").isNotNull()).alias("rejected"))
     write_table(readable(counted), bronze_path, "overwrite", fmt)
     if seen.get["rejected"]:
         log.warning("%s landing line(s) could not be read", seen.get["rejected"])
-        write_table(rejected(parsed), f"{bronze_path.rstrip('/')}_rejects", "overwrite", fmt)
+    if seen.get["rejected"] or table_exists(spark, rejects_path):  # no rejects of an earlier load may stay
+        write_table(rejected(parsed), rejects_path, "overwrite", fmt)
     return bronze_path
 
 
@@ -141,14 +145,28 @@ def read_state_totals(spark: SparkSession, gold_path: str, fmt: str = "parquet")
     )
 
 
-def landing_to_gold(spark: SparkSession, landing_path: str, workspace: str, fmt: str = "parquet") -> DataFrame:
-    """Landing files -> bronze -> silver -> gold under ``workspace``; returns region totals."""
-    bronze = bronze_job(spark, landing_path, fs.join(workspace, "bronze"), fmt)
+def landing_to_gold(spark: SparkSession, landing_path: str, workspace: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Landing files -> bronze -> silver -> gold under ``workspace``; returns region totals.
+
+    ``options`` are those of ``bronze_job``.
+    """
+    bronze = bronze_job(spark, landing_path, fs.join(workspace, "bronze"), fmt, **options)
     silver = silver_job(spark, bronze, fs.join(workspace, "silver"), fmt)
     gold_job(spark, silver, fs.join(workspace, "gold"), fmt)
     return read_region_totals(spark, fs.join(workspace, "gold"), fmt)
 
 
+def export_to_gold(spark: SparkSession, export_path: str, workspace: str, fmt: str = "parquet") -> DataFrame:
+    """Public export files -> bronze -> silver -> gold, whatever files or lines are damaged.
+
+    Bronze keeps the export's column names. What cannot be read is in
+    ``bronze_rejects`` with its text and reason. Returns region totals.
+    """
+    return landing_to_gold(
+        spark, export_path, workspace, fmt, schema=presets.EXPORT_SCHEMA, any_case=True, skip_wrong_files=True
+    )
+
+
 def delivery_rebuild(
     spark: SparkSession,
     delivery: DataFrame,

@@ -17,7 +17,6 @@ batch folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -25,7 +24,6 @@ from panelkit import presets
 from panelkit.operators.keys import broadcast_row_limit
 from panelkit.sources import fs
 from panelkit.sources.landing import (
-    WRONG_HEADER,
     bind_by_header,
     file_headers,
     numbered,
@@ -48,12 +46,8 @@ def _batch_writer(bronze_path: str, rejects_path: str, schema: StructType, fmt:
         headers = file_headers(lines, names, delimiter).cache()  # one row per file, used several times
         try:
             small = headers.count() <= broadcast_row_limit(batch.sparkSession)
-            parsed = bind_by_header(lines, headers.where("_valid"), schema, small, delimiter)
-            wrong = headers.where("NOT _valid").select(
-                F.col("_file").alias("file_path"), F.col("_header_text").alias("line"), F.lit(WRONG_HEADER).alias("reason")
-            )
-            rejects = wrong.union(rejected(parsed))
-            rejects.write.format(fmt).mode("overwrite").save(fs.join(rejects_path, f"batch_id={batch_id}"))
+            parsed = bind_by_header(lines, headers, schema, small, delimiter)
+            rejected(parsed).write.format(fmt).mode("overwrite").save(fs.join(rejects_path, f"batch_id={batch_id}"))
             readable(parsed).write.format(fmt).mode("overwrite").save(fs.join(bronze_path, f"batch_id={batch_id}"))
         finally:
             headers.unpersist()

@@ -102,8 +102,8 @@ def test_unreadable_lines_are_set_aside_with_their_text(spark, scratch):
     layers.bronze_job(spark, folder, bronze)
     assert tables.read_table(spark, bronze).count() == 1
     rejects = {r.line: r.reason for r in tables.read_table(spark, bronze + "_rejects").collect()}
-    assert rejects == {bad[0]: "unreadable value", bad[1]: "unreadable value", bad[2]: "wrong number of fields"}
-    with pytest.raises(Exception, match="unreadable value|wrong number of fields"):
+    assert rejects == {bad[0]: "value", bad[1]: "value", bad[2]: "fields"}
+    with pytest.raises(Exception, match="unreadable landing line: (value|fields)"):
         landing.read_landing_csv(spark, folder).collect()
 
 
@@ -119,6 +119,45 @@ def test_files_under_the_export_names_reach_gold(spark, scratch):
     assert [tuple(r) for r in totals] == [("Norte", 2)]  # 1 and 3 lie a deviation from the mean
 
 
+def test_damaged_export_files_and_lines_are_listed_with_their_place(spark, scratch):
+    names = presets.EXPORT_SCHEMA.fieldNames()
+    good = _line(_record())
+    # damaged on purpose: too few fields, an open quote, a day that does not exist, a plus sign
+    bad = [
+        ("Norte;PA", "fields"),
+        (_line(_record(interior_metropolitana='"Interior')), "fields"),
+        (_line(_record(data="2021-02-30")), "value"),
+        (_line(_record(casos_novos="+4")), "value"),
+    ]
+    folder, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    _write(folder, "a.csv", "\r\n".join([";".join(names).upper(), good, "", *[line for line, _ in bad], good]))
+    _write(folder, "b.csv", "\n".join([";".join([*names, "extra"]), good + ";1"]))
+    _write(folder, "c.csv", "")
+    found = {tuple(r) for r in landing.landing_rejects(spark, folder, presets.EXPORT_SCHEMA, any_case=True).collect()}
+    assert found == {("a.csv", 4 + i, line, reason) for i, (line, reason) in enumerate(bad)} | {
+        ("b.csv", 1, ";".join([*names, "extra"]), "header"),
+        ("c.csv", None, None, "header"),
+    }
+    for _ in range(2):  # a second run replaces every table
+        layers.export_to_gold(spark, folder, work)
+        bronze = tables.read_table(spark, os.path.join(work, "bronze"))
+        assert (bronze.columns, bronze.count()) == (names, 2)
+        assert tables.read_table(spark, os.path.join(work, "bronze_rejects")).count() == len(found)
+        assert len(tables.read_table(spark, os.path.join(work, "silver")).columns) == 26
+
+
+def test_line_places_count_over_all_byte_ranges_of_a_file(spark, scratch):
+    lines = [_line(_record()) for _ in range(400)]
+    lines[250] = "cut"
+    _write(scratch, "a.csv", "\n".join([";".join(NAMES), *lines]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert [tuple(r) for r in landing.landing_rejects(spark, scratch).collect()] == [("a.csv", 252, "cut", "fields")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def _frame(spark, n, extra=False):
     schema = "k int, v string" + (", x int" if extra else "")
     return spark.createDataFrame([(i, f"v{i}") + ((1,) if extra else ()) for i in range(n)], schema)

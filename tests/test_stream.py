@@ -74,7 +74,7 @@ def test_late_files_and_unreadable_lines(spark, scratch):
     landing_stream.ingest_available(spark, inbox, *paths)
     assert sorted(r.casos_novos for r in landing_stream.read_bronze(spark, paths[0]).collect()) == [1, 2]
     rejects = {(os.path.basename(r.file_path), r.reason) for r in landing_stream.read_rejects(spark, paths[2]).collect()}
-    assert rejects == {("late.csv", "wrong number of fields"), ("wide.csv", "wrong header")}
+    assert rejects == {("late.csv", "fields"), ("wide.csv", "header")}
 
 
 def test_silver_over_a_streamed_bronze_has_the_usual_columns(spark, scratch):

@@ -182,12 +182,24 @@ def main_container(wrapper: str) -> str | None:
     return max(slots, key=lambda c: (slots[c], c)) if slots else None
 
 
+def _own_article(steps: list[tuple[str, str, tuple[str, ...]]]) -> str | None:
+    """The article element with most text, else such a main element, that neither is nor lies in an aside."""
+    for name in ARTICLE:
+        sizes: dict[str, int] = {}
+        for kind, value, path in steps:
+            found = next((i for i, p in enumerate(path) if p.split(".")[0] == name), None)
+            if kind == "text" and found is not None and not any(map(_is_aside, path)):
+                sizes[path[found]] = sizes.get(path[found], 0) + len(value.strip())
+        if any(sizes.values()):
+            return max(sizes, key=sizes.__getitem__)  # the first on the page among equals
+    return None
+
+
 def main_text(page: str | None, main: str | None) -> str:
-    """The text inside ``main``; if the page has no such container, all text outside of asides."""
+    """The text inside ``main``; if the page has no such container, its own article or all text outside of asides."""
     steps = list(walk(page or ""))
-    opened = {value for kind, value, _ in steps if kind == "open"}
-    if main not in opened:
-        main = next((c for name in ARTICLE for c in sorted(opened) if c.split(".")[0] == name), None)
+    if not any(kind == "open" and value == main for kind, value, _ in steps):
+        main = _own_article(steps)
     pieces = []
     for kind, value, path in steps:
         if kind == "break":

@@ -121,6 +121,15 @@ def test_main_text_of_pages(spark):
     assert wrappers.extract(table.limit(0)).count() == 0
 
 
+def test_comments_in_article_elements_do_not_replace_the_article():
+    page = (
+        "<body><article class='post tea'><p>The kettle sings.</p></article>"
+        "<div id='comments'><article class='answer'><p>A much longer remark by a reader of the page</p></article></div>"
+        "<article class='comment'><p>Another remark, also longer than the text</p></article></body>"
+    )
+    assert wrappers.main_text(page, "article.post.beer") == "The kettle sings."
+
+
 def test_outlines_align_into_one_wrapper():
     pages = [PAGE.format("<p>a</p>" * n) for n in (1, 2, 5)] + [PAGE.format("<p>a</p><blockquote>q</blockquote><p>b</p>")]
     wrapper = wrappers.align([wrappers.outline(p) for p in pages])

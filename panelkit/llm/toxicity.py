@@ -1,9 +1,15 @@
 """Toxicity by multiple-instance learning: sentence scores learnt from document labels.
 
-A document counts as toxic if any of its sentences is. Each sentence gets a
-probability from its words, a document's is their noisy-or, and the word
-weights are fitted so that documents match their labels. The sentence scores
-then show where a document offends, although no sentence was ever labelled.
+A document counts as toxic if any of its sentences is. Each sentence with a
+weighted word gets a probability from its words, a document's is their noisy-or,
+and the word weights are fitted so that documents match their labels. The
+sentence scores then show where a document offends, although no sentence was
+ever labelled.
+
+Some documents are labelled toxic without a telling word. One background
+probability for each document, whatever its length, accounts for them while
+fitting. It tells no document from another, so it is no part of a score, and
+sentences without a weighted word add nothing.
 
 The model is fitted on a bounded sample of labelled documents. Scoring reads
 every document where it lies, without a shuffle.
@@ -39,7 +45,9 @@ STEPS = 200
 RATE = 0.1
 #: Pull towards weights of zero.
 DECAY = 1e-5
-START_BIAS = -5.0
+#: The logit from which a sentence's weights lift it, and that of the background before fitting.
+#: A sentence's score is what its weights add to this, so that faint traits do not add up over a long text.
+BIAS = -5.0
 #: Words whose weight a worker remembers; it starts afresh beyond that.
 REMEMBERED_WORDS = 200_000
 THRESHOLD = 0.3
@@ -58,10 +66,10 @@ def traits(word: str) -> list[str]:
 
 
 class ToxicityModel:
-    """Weights of word traits, and the logit of a sentence without any."""
+    """Weights of word traits."""
 
-    def __init__(self, weights: dict[str, float], bias: float):
-        self.weights, self.bias = weights, bias
+    def __init__(self, weights: dict[str, float]):
+        self.weights = weights
         self.of_word: dict[str, float] = {}
 
     def of_sentence(self, sentence: str) -> float:
@@ -70,7 +78,8 @@ class ToxicityModel:
             known.clear()
         for word in words.difference(known):
             known[word] = sum(self.weights.get(t, 0.0) for t in traits(word))
-        return 1 / (1 + math.exp(-min(50.0, self.bias + math.fsum(map(known.__getitem__, words)))))
+        lift = min(50.0, math.fsum(map(known.__getitem__, words)))
+        return 1 - (1 + math.exp(BIAS)) / (1 + math.exp(BIAS + lift)) if lift > 0 else 0.0
 
     def of_document(self, text: str | None) -> tuple[float, list[tuple[int, float, str]]]:
         """The noisy-or of all sentences, and those at or above the threshold with their numbers."""
@@ -120,22 +129,26 @@ def fit(examples: Iterable[tuple[str | None, int]]) -> ToxicityModel:
     at, word, doc_of = (np.frombuffer(x, dtype=np.int32) if x else np.empty(0, np.int32) for x in (at, word, sentence_docs))
     telling = np.bincount(owner, minlength=len(number))[word] > 0  # the other words weigh nothing
     at, word = at[telling], word[telling]
+    holders, at = np.unique(at, return_inverse=True)  # sentences without a telling word add nothing
+    doc_of = doc_of[holders]
     positive = np.array(labels, dtype=bool)
     theta = np.zeros(len(trait) + 1)
-    theta[-1] = START_BIAS
+    theta[-1] = BIAS  # the background of a document
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, STEPS + 1 if len(set(labels)) == 2 else 1):
         of_word = np.bincount(owner, theta[part], len(number))
-        p = 1 / (1 + np.exp(-np.clip(theta[-1] + np.bincount(at, of_word[word], len(doc_of)), -20, 20)))
-        clean = np.exp(np.bincount(doc_of, np.log1p(-p), len(labels)))
+        lift = np.bincount(at, of_word[word], len(doc_of))
+        p = np.where(lift >= 0, 1 / (1 + np.exp(-np.clip(BIAS + lift, -20, 20))), 0.0)  # the slope of a sentence's log
+        background = 1 / (1 + np.exp(-np.clip(theta[-1], -20, 20)))
+        clean = (1 - background) * np.exp(np.bincount(doc_of, np.log1p(-p) + np.where(lift >= 0, np.log1p(np.exp(BIAS)), 0.0), len(labels)))
         pull = np.where(positive, -clean / np.maximum(1 - clean, 1e-9), 1.0)  # of each document on its sentences
         slope = pull[doc_of] * p / len(labels)
         by_word = np.bincount(word, slope[at], len(number))
-        gradient = np.append(np.bincount(part, by_word[owner], len(trait)) + DECAY * theta[:-1], slope.sum())
+        gradient = np.append(np.bincount(part, by_word[owner], len(trait)) + DECAY * theta[:-1], background * pull.mean())
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         theta -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-    return ToxicityModel({t: float(theta[i]) for t, i in trait.items() if theta[i]}, float(theta[-1]))
+    return ToxicityModel({t: float(theta[i]) for t, i in trait.items() if theta[i]})
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:

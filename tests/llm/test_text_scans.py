@@ -83,6 +83,14 @@ def test_toxic_sentences_are_learnt_from_document_labels(make_docs):
     assert sorted(r["doc_id"] for r in toxicity.keep_civil(make_docs(texts), model).collect()) == [1, 2, 3]
 
 
+def test_length_alone_is_not_toxic():
+    unexplained = [("All was well.", 1)] * 15  # labelled toxic without a telling word
+    model = toxicity.fit([*labelled(300), *unexplained])
+    clean = "The boat was seen near the river. " * 50_000
+    assert model.of_document(clean)[0] < 0.01
+    assert model.of_document(clean + "A nasty blorp9 came.")[0] > 0.5
+
+
 def test_model_without_examples_scores_low():
     assert toxicity.fit([]).of_document("any text")[0] < 0.3
 

@@ -44,6 +44,8 @@ INLINE = frozenset(
 )
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end no paragraph, although some of them end a block of text.
+IN_PARAGRAPH = VOID - {"hr"} | frozenset("audio button canvas map meter object output picture progress select svg video".split())
 #: Elements and names (of classes, ids and roles) that hold no part of an article.
 ASIDE = frozenset("nav footer aside form head button select menu dialog svg object canvas audio video".split())
 ASIDE_NAMES = frozenset(
@@ -74,7 +76,7 @@ def walk(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
             continue
         name = m[3].lower()
         if name not in INLINE:
-            if path and path[-1].split(".")[0] == "p":
+            if path and path[-1].split(".")[0] == "p" and name not in IN_PARAGRAPH:
                 path.pop()
             yield "break", name, tuple(path)
         if m[2]:

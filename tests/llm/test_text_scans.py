@@ -114,7 +114,7 @@ def test_main_text_of_pages(spark):
     pages = [
         PAGE.format("<p>One  <b>t</b>wo</p><p>Three"),
         PAGE.format("<p>Four<br>five</p><!-- <p>six</p> --><ul><li>seven<li>eight</ul>"),
-        "<article><h1>A</h1><p class=ad>Buy</p><p>text &lt;b&gt;</article><p>after",
+        "<article><h1>A</h1><p class=ad>Buy<br>Call <button>now</button> us</p><p>text &lt;b&gt;</article><p>after",
         "plain &eacute; text",
         None,
         "",

@@ -18,6 +18,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -46,13 +47,21 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end no paragraph, although some of them end a block of text.
 IN_PARAGRAPH = VOID - {"hr"} | frozenset("audio button canvas map meter object output picture progress select svg video".split())
-#: Elements and names (of classes, ids and roles) that hold no part of an article.
-ASIDE = frozenset("nav footer aside form head button select menu dialog svg object canvas audio video".split())
+#: Elements that hold no part of an article. Some sites put a whole page into one form.
+ASIDE = frozenset("nav footer aside head button select menu dialog svg object canvas audio video".split())
+#: Names (of classes, ids and roles) of parts beside the article, and of readers' remarks, which may be longer than it.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing "
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies "
+    "footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing "
     "sidebar social sponsored subscribe".split()
 )
+REMARKS = frozenset("comment comments disqus".split())
+#: Words that may stand beside these in one name, as in "comment-list"; "has-sidebar" tells of a layout instead.
+PART_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content footer form global header inner item items left "
+    "links list main media message outer panel popup posts primary right secondary section site slot text thread top "
+    "unit widget widgets wrap wrapper".split()
+)
 ARTICLE = ("article", "main")
 #: The longest run of outline parts that is recognised when it repeats.
 LONGEST_UNIT = 6
@@ -60,13 +69,34 @@ LONGEST_UNIT = 6
 FIRST_GROUPS = 16
 
 
-def walk(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
+class Container(str):
+    """An element's name with the names of its class, id and role, and whether it is set aside."""
+
+    __slots__ = ("aside", "size")
+
+
+def walk(page: str) -> list[tuple[str, str, tuple[Container, ...]]]:
     """The page as (kind, value, open containers): kind is "open", "break" or "text".
 
     Missing end tags are made up for when an outer element ends. A paragraph
-    also ends where the next block starts.
+    also ends where the next block starts. What only its name or a form sets
+    aside is kept if it holds most of the page's text, unless it holds remarks.
     """
-    path: list[str] = []
+    steps = list(_steps(page))
+    total = 0
+    for kind, value, path in steps:
+        if kind == "text" and (size := len(value.strip())):
+            total += size
+            for container in path:
+                container.size += size
+    for kind, _, path in steps:
+        if kind == "open":
+            path[-1].aside = _is_aside(path[-1], 2 * path[-1].size > total)
+    return steps
+
+
+def _steps(page: str) -> Iterator[tuple[str, str, tuple[Container, ...]]]:
+    path: list[Container] = []
     at = 0
     for m in TOKEN.finditer(page):
         if m.start() > at:
@@ -83,22 +113,33 @@ def walk(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
             tags = [p.split(".")[0] for p in path]
             if name in tags:
                 del path[len(tags) - 1 - tags[::-1].index(name) :]
-        elif name not in VOID and (name not in INLINE or _is_aside(_container(name, m[4]))):
-            path.append(_container(name, m[4]))
-            yield "open", path[-1], tuple(path)
+        elif name not in VOID:
+            container = _container(name, m[4])
+            if name not in INLINE or _is_aside(container, False):
+                path.append(container)
+                yield "open", container, tuple(path)
     if at < len(page):
         yield "text", page[at:], tuple(path)
 
 
-def _container(name: str, attributes: str) -> str:
-    """An element's name with the words of its class, id and role."""
-    words = re.findall(r"[a-z]+", " ".join("".join(n) for n in NAMES.findall(attributes)).lower()) if "=" in attributes else []
-    return ".".join([name, *words])
+def _container(name: str, attributes: str) -> Container:
+    names = re.findall(r"[a-z](?:[a-z_-]*[a-z])?", " ".join("".join(n) for n in NAMES.findall(attributes)).lower()) if "=" in attributes else []
+    container = Container(".".join([name, *names]))
+    container.aside, container.size = False, 0
+    return container
 
 
-def _is_aside(container: str) -> bool:
-    name, *words = container.split(".")
-    return name in ASIDE or not ASIDE_NAMES.isdisjoint(words)
+@lru_cache(10_000)
+def _is_aside(container: str, holds_most: bool) -> bool:
+    name, *names = container.split(".")
+    if name in ASIDE:
+        return True
+    if name in ("html", "body"):
+        return False
+    words = [set(re.split("[_-]+", n)) for n in names]
+    if any(w & REMARKS and w <= REMARKS | ASIDE_NAMES | PART_WORDS for w in words):
+        return True
+    return not holds_most and (name == "form" or any(w & ASIDE_NAMES and w <= ASIDE_NAMES | PART_WORDS for w in words))
 
 
 def _in_article(path: tuple[str, ...], main: str | None) -> bool:
@@ -114,7 +155,7 @@ def _in_article(path: tuple[str, ...], main: str | None) -> bool:
         inside = path[path.index(main) + 1 :]
     else:
         return False
-    return not any(map(_is_aside, inside))
+    return not any(p.aside for p in inside)
 
 
 def outline(page: str) -> str:
@@ -122,7 +163,7 @@ def outline(page: str) -> str:
     parts: list[list] = []
     new_block = True
     for kind, value, path in walk(page):
-        if kind == "text" and value.strip() and new_block and not any(map(_is_aside, path)):
+        if kind == "text" and value.strip() and new_block and not any(p.aside for p in path):
             parts.append([["/".join(path)], False, False])
             new_block = False
         elif kind == "break":
@@ -190,7 +231,7 @@ def _own_article(steps: list[tuple[str, str, tuple[str, ...]]]) -> str | None:
         sizes: dict[str, int] = {}
         for kind, value, path in steps:
             found = next((i for i, p in enumerate(path) if p.split(".")[0] == name), None)
-            if kind == "text" and found is not None and not any(map(_is_aside, path)):
+            if kind == "text" and found is not None and not any(p.aside for p in path):
                 sizes[path[found]] = sizes.get(path[found], 0) + len(value.strip())
         if any(sizes.values()):
             return max(sizes, key=sizes.__getitem__)  # the first on the page among equals

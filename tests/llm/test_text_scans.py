@@ -138,6 +138,16 @@ def test_comments_in_article_elements_do_not_replace_the_article():
     assert wrappers.main_text(page, "article.post.beer") == "The kettle sings."
 
 
+def test_layout_names_and_forms_do_not_hide_the_article():
+    text = "<p>The kettle sings.</p><p>It boils.</p>"
+    for page in (
+        f"<article><div class='text has-sidebar'>{text}</div><div class='widget-sidebar'>x</div></article>",
+        f"<body class='no-sidebar sidebar'><div>{text}</div><div class='comment-list'>{'A long remark. ' * 9}</div></body>",
+        f"<body><form id=page><div>{text}</div><div class=ad_box>x</div></form></body>",
+    ):
+        assert wrappers.main_text(page, None) == "The kettle sings. It boils."
+
+
 def test_outlines_align_into_one_wrapper():
     pages = [PAGE.format("<p>a</p>" * n) for n in (1, 2, 5)] + [PAGE.format("<p>a</p><blockquote>q</blockquote><p>b</p>")]
     wrapper = wrappers.align([wrappers.outline(p) for p in pages])

@@ -1,14 +1,13 @@
 """Main text of web pages, by wrappers inferred from pages of the same host.
 
-Pages of one host share a template. A page's tags, with text reduced to slots
-and repeated runs folded, give its outline. The outlines of a host are aligned
-one after the other: what differs becomes optional, and neighbouring copies
-become one repeated group. The result is a regular expression without
-alternatives, the host's wrapper. The container in which it repeats text blocks
-holds the article, and the text of that container is taken from every page.
-
-Only distinct outlines are gathered for a host, in two steps, so a host with very
-many pages costs no more than one with many layouts.
+Pages of one host share a template. Text that most of its pages repeat belongs
+to the template. The other text of a page, as slots in its layout containers
+with repeated runs folded, gives the page's outline. The outlines of a host are
+aligned one after the other: what differs becomes optional, and neighbouring
+copies become one repeated group. The result is a regular expression without
+alternatives, the host's wrapper, with the amount of text in each slot. The
+container with most of that text holds the article, and its text is taken from
+every page, without what the template repeats.
 """
 
 from __future__ import annotations
@@ -16,9 +15,11 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -63,6 +64,13 @@ PART_WORDS = frozenset(
     "unit widget widgets wrap wrapper".split()
 )
 ARTICLE = ("article", "main")
+#: Elements that lay out a page. Only they can hold the article.
+LAYOUT = frozenset(["div", "section", "td", "header", *ARTICLE])
+#: How much more text counts that the page itself marks as an article.
+MARKED = 3
+#: Pages of a host that must repeat a text before it belongs to the template, and their share of all its pages.
+MIN_REPEATS = 3
+REPEATED_SHARE = 0.5
 #: The longest run of outline parts that is recognised when it repeats.
 LONGEST_UNIT = 6
 #: Groups in which a host's outlines are first aligned.
@@ -142,33 +150,34 @@ def _is_aside(container: str, holds_most: bool) -> bool:
     return not holds_most and (name == "form" or any(w & ASIDE_NAMES and w <= ASIDE_NAMES | PART_WORDS for w in words))
 
 
-def _in_article(path: tuple[str, ...], main: str | None) -> bool:
-    """Whether a place belongs to the article: inside ``main`` and in no part set aside.
+def text_blocks(page: str | None) -> list[tuple[str, str]]:
+    """The layout containers and the text of each block outside of asides."""
+    blocks: list[tuple[str, str]] = []
+    place, pieces = "", []
+    for kind, value, path in [*walk(page or ""), ("break", "", ())]:
+        if kind == "text" and not any(p.aside for p in path):
+            if not pieces:
+                place = "/".join(p for p in path if p.split(".")[0] in LAYOUT)
+            pieces.append(html.unescape(value))
+        elif kind == "break" and pieces:
+            if text := " ".join("".join(pieces).split()):
+                blocks.append((place, text))
+            pieces = []
+    return blocks
 
-    A page header counts as aside unless it lies inside the article.
-    """
-    if main is None:
-        inside = path
-        if any(p.split(".")[0] == "header" for p in path):
-            return False
-    elif main in path:
-        inside = path[path.index(main) + 1 :]
-    else:
-        return False
-    return not any(p.aside for p in inside)
+
+def text_key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def outline(page: str) -> str:
-    """The page's containers and text slots in order, with repeated runs folded, as JSON."""
-    parts: list[list] = []
-    new_block = True
-    for kind, value, path in walk(page):
-        if kind == "text" and value.strip() and new_block and not any(p.aside for p in path):
-            parts.append([["/".join(path)], False, False])
-            new_block = False
-        elif kind == "break":
-            new_block = True
-    return json.dumps(fold(parts), ensure_ascii=False)
+    """The page's text slots in order, with repeated runs folded, as JSON."""
+    return outline_of([(place, 0, len(text)) for place, text in text_blocks(page)], frozenset())
+
+
+def outline_of(blocks: Iterable[tuple[str, int, int]], repeated: Collection[int]) -> str:
+    """The outline of (place, text key, length) blocks without ``repeated`` texts."""
+    return json.dumps(fold([[[place], False, False, [size]] for place, key, size in blocks if key not in repeated]), ensure_ascii=False)
 
 
 def fold(parts: list[list]) -> list[list]:
@@ -179,22 +188,28 @@ def fold(parts: list[list]) -> list[list]:
         for n in range(1, LONGEST_UNIT + 1):
             last, before = out[-n:], out[-2 * n : -n]
             if len(before) == n and [p[0] for p in last] == [p[0] for p in before]:
-                del out[-n:]
-                if n == 1:
-                    out[-1] = [out[-1][0], True, out[-1][2] and part[2]]
-                else:
-                    out[-n:] = [[[u for p in before for u in p[0]], True, all(p[2] for p in before)]]
+                units = [u for p in before for u in p[0]]
+                optional = all(p[2] for p in before) and (n > 1 or part[2])
+                out[-2 * n :] = [[units, True, optional, _sums(before, last)]]
                 break
             if len(out) > n and out[-n - 1][1] and out[-n - 1][0] == [u for p in last for u in p[0]]:
-                del out[-n:]
+                out[-n - 1 :] = [[*out[-n - 1][:3], _sums(out[-n - 1 : -n], last)]]
                 break
     return out
 
 
+def _sums(a: list[list], b: list[list]) -> list[int]:
+    """The amounts of text in the slots of two runs of equal parts."""
+    return [x + y for x, y in zip((n for p in a for n in p[3]), (n for p in b for n in p[3]), strict=True)]
+
+
 def align(outlines: Iterable[str]) -> str:
-    """One wrapper for several outlines or wrappers: (units, repeated, optional) parts, as JSON."""
+    """One wrapper for several outlines or wrappers, as JSON; equal ones count once.
+
+    Its parts are (units, repeated, optional, amounts of text in the units).
+    """
     wrapper: list[list] | None = None
-    for text in sorted(outlines):
+    for text in sorted(set(outlines)):
         other = json.loads(text)
         if wrapper is None:
             wrapper = other
@@ -203,80 +218,143 @@ def align(outlines: Iterable[str]) -> str:
         a, b = ([tuple(p[0]) for p in side] for side in (wrapper, other))
         for kind, i, j, k, n in SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
             if kind == "equal":
-                joined += [[p[0], p[1] or q[1], p[2] or q[2]] for p, q in zip(wrapper[i:j], other[k:n], strict=True)]
+                joined += [[p[0], p[1] or q[1], p[2] or q[2], _sums([p], [q])] for p, q in zip(wrapper[i:j], other[k:n], strict=True)]
             else:
-                joined += [[p[0], p[1], True] for p in wrapper[i:j] + other[k:n]]
+                joined += [[p[0], p[1], True, p[3]] for p in wrapper[i:j] + other[k:n]]
         wrapper = fold(joined)
     return json.dumps(wrapper or [], ensure_ascii=False)
 
 
 def main_container(wrapper: str) -> str | None:
-    """The container that holds the article: an article element, else the one that repeats most text slots."""
-    slots: dict[str, int] = {}
-    for units, repeated, _ in json.loads(wrapper):
-        for unit in units:
-            path = unit.split("/")
-            for name in ARTICLE:
-                if found := next((p for p in path if p.split(".")[0] == name), None):
-                    return found
-            holders = [p for p in path if p.split(".")[0] in ("div", "section", "td")]
-            if holders and (repeated or len(units) > 1):
-                slots[holders[-1]] = slots.get(holders[-1], 0) + len(units)
-    return max(slots, key=lambda c: (slots[c], c)) if slots else None
-
-
-def _own_article(steps: list[tuple[str, str, tuple[str, ...]]]) -> str | None:
-    """The article element with most text, else such a main element, that neither is nor lies in an aside."""
+    """The place of the container that holds the article, found from the outside in.
+
+    Each step goes to the container with more than half of the text, and the
+    last one is an article element or has text of its own. None if the text is
+    spread over the page.
+    """
+    own: Counter[str] = Counter()
+    for units, _, _, sizes in json.loads(wrapper):
+        for place, size in zip(units, sizes, strict=True):
+            kinds = {c.split(".")[0] for c in place.split("/")}
+            if "header" not in kinds or not kinds.isdisjoint(ARTICLE):
+                own[place] += size * (1 if kinds.isdisjoint(ARTICLE) else MARKED)
+    main: list[str] = []
+    while not main or (main[-1].split(".")[0] != "article" and not own["/".join(main)]):
+        within: Counter[str] = Counter()
+        for place, size in own.items():
+            path = place.split("/")
+            if path[: len(main)] == main:
+                within[path[len(main)] if len(path) > len(main) else ""] += size
+        inner, most = max(within.items(), key=lambda c: (c[1], c[0]), default=("", 0))
+        if not inner or 2 * most <= within.total():
+            break
+        main.append(inner)
+    return "/".join(main) or None
+
+
+def _own_article(blocks: list[tuple[str, str]]) -> str | None:
+    """The place of the article element with most text, else of such a main element."""
     for name in ARTICLE:
-        sizes: dict[str, int] = {}
-        for kind, value, path in steps:
-            found = next((i for i, p in enumerate(path) if p.split(".")[0] == name), None)
-            if kind == "text" and found is not None and not any(p.aside for p in path):
-                sizes[path[found]] = sizes.get(path[found], 0) + len(value.strip())
-        if any(sizes.values()):
+        sizes: Counter[str] = Counter()
+        for place, text in blocks:
+            path = place.split("/")
+            if found := next((i for i, c in enumerate(path, 1) if c.split(".")[0] == name), None):
+                sizes["/".join(path[:found])] += len(text)
+        if sizes:
             return max(sizes, key=sizes.__getitem__)  # the first on the page among equals
     return None
 
 
-def main_text(page: str | None, main: str | None) -> str:
-    """The text inside ``main``; if the page has no such container, its own article or all text outside of asides."""
-    steps = list(walk(page or ""))
-    if not any(kind == "open" and value == main for kind, value, _ in steps):
-        main = _own_article(steps)
-    pieces = []
-    for kind, value, path in steps:
-        if kind == "break":
-            pieces.append(" ")
-        elif kind == "text" and _in_article(path, main):
-            pieces.append(html.unescape(value))
-    return " ".join("".join(pieces).split())
+def main_text(page: str | None, main: str | None, repeated: Collection[int] = frozenset()) -> str:
+    """The text at the place ``main`` without ``repeated`` texts.
 
+    If the page has no text there, its own article or else all text outside of
+    asides and page headers. A page that consists mostly of repeated texts is a
+    copy and keeps them.
+    """
+    blocks = text_blocks(page)
+
+    def inside(place: str | None) -> list[str]:
+        if place is None:
+            return [text for at, text in blocks if "header" not in (c.split(".")[0] for c in at.split("/"))]
+        return [text for at, text in blocks if f"{at}/".startswith(f"{place}/")]
+
+    texts = (main and inside(main)) or inside(_own_article(blocks))
+    if repeated:
+        varying = [text for text in texts if text_key(text) not in repeated]
+        if 2 * sum(map(len, varying)) >= sum(map(len, texts)):
+            texts = varying
+    return " ".join(texts)
+
+
+def with_host(rows: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Add what is known of each row's host; pages are not shuffled for it unless there are very many hosts."""
+    if hosts.count() <= broadcast_row_limit(rows.sparkSession) // 10:  # a host's row is about ten times a usual one
+        hosts = F.broadcast(hosts)
+    return rows.join(hosts, "host", "left")
+
+
+def shared_marks(seen: DataFrame) -> DataFrame:
+    """``host`` and its ``shared`` marks: the keys of texts that most of its pages repeat."""
+    counts = seen.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n"))
+    totals = counts.where("mark = ''").select("host", F.col("n").alias("n_pages"))
+    return (
+        counts.where(f"mark <> '' AND n >= {MIN_REPEATS}")
+        .join(totals, "host")
+        .where(F.col("n") >= REPEATED_SHARE * F.col("n_pages"))
+        .groupBy("host")
+        .agg(F.array_join(F.sort_array(F.collect_list("mark")), " ").alias("shared"))
+    )
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper``, from ``host`` and ``html``."""
 
-    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@lru_cache(1_000)
+def repeated_texts(shared: str | None) -> frozenset[int]:
+    return frozenset(map(int, (shared or "").split()))
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host``, the place of its ``main`` container and its ``shared`` marks, from ``host`` and ``html``.
+
+    Pages with equal text count once.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, bpe.ROWS_AT_ONCE):
                 part = batch.slice(at, bpe.ROWS_AT_ONCE)
-                found = pa.array([outline(page) for page in part.column(1).to_pylist()], pa.string())
-                yield pa.record_batch([part.column(0), found], names=["host", "wrapper"])
+                found = [[(place, text_key(text), len(text)) for place, text in text_blocks(p)] for p in part.column(1).to_pylist()]
+                blocks = pa.array([json.dumps(page, ensure_ascii=False) for page in found], pa.string())
+                marks = pa.array([["", *sorted({str(key) for _, key, _ in page})] for page in found], pa.list_(pa.string()))
+                yield pa.record_batch([part.column(0), blocks, marks], names=["host", "blocks", "marks"])
+
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
+            found = pa.array([outline_of(json.loads(blocks), repeated_texts(shared)) for blocks, shared in rows], pa.string())
+            yield pa.record_batch([batch.column(0), found], names=["host", "wrapper"])
 
     def aligned(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [align(rows["wrapper"])]})
 
-    distinct = pages.select("host", "html").mapInArrow(outlines, "host string, wrapper string").distinct()
-    first = distinct.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(FIRST_GROUPS))).applyInPandas(
+    def chosen(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": rows["host"].iloc[:1], "main": [main_container(align(rows["wrapper"]))]})
+
+    read_once = pages.select("host", "html").mapInArrow(read, "host string, blocks string, marks array<string>")
+    seen = materialize(read_once.dropDuplicates(["host", "blocks"]), "page-blocks")
+    shared = materialize(shared_marks(seen), "shared-marks")
+    wrappers = with_host(seen.select("host", "blocks"), shared).mapInArrow(outlines, "host string, wrapper string")
+    first = wrappers.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(FIRST_GROUPS))).applyInPandas(
         aligned, "host string, wrapper string"
     )
-    return first.groupBy("host").applyInPandas(aligned, "host string, wrapper string")
+    mains = first.groupBy("host").applyInPandas(chosen, "host string, main string")
+    return materialize(mains.join(shared, "host", "left"), "host-templates")
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each page.
 
     A NULL or empty page has an empty text. Pages without a host share one
-    wrapper. Repeated rows are returned once each.
+    template. Repeated rows are returned once each.
     """
     source = pages.select(
         pages[id_col].alias("page_id"),
@@ -284,21 +362,14 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
         F.lower(F.regexp_extract(text_or_empty(pages[url_col]), r"^[^/?#]*//([^/?#]*)", 1)).alias("host"),
         text_or_empty(pages[html_col]).alias("html"),
     )
-    wrappers = materialize(host_wrappers(source), "wrappers")
-    if wrappers.count() <= broadcast_row_limit(pages.sparkSession) // 10:  # a wrapper is about ten times a usual row
-        wrappers = F.broadcast(wrappers)
-    joined = source.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
+    joined = with_host(source, host_templates(source)).select("page_id", "url", "html", "main", "shared")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mains: dict[str | None, str | None] = {None: None}
         for batch in batches:
             for at in range(0, batch.num_rows, bpe.ROWS_AT_ONCE):
                 part = batch.slice(at, bpe.ROWS_AT_ONCE)
-                found = []
-                for page, wrapper in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
-                    if wrapper not in mains:
-                        mains[wrapper] = main_container(wrapper)
-                    found.append(main_text(page, mains[wrapper]))
+                rows = zip(*(part.column(c).to_pylist() for c in (2, 3, 4)), strict=True)
+                found = [main_text(page, main, repeated_texts(shared)) for page, main, shared in rows]
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
     fields = joined.schema

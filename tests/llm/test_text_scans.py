@@ -148,6 +148,20 @@ def test_layout_names_and_forms_do_not_hide_the_article():
         assert wrappers.main_text(page, None) == "The kettle sings. It boils."
 
 
+def test_hosts_decide_what_is_article_and_what_repeats(spark):
+    """Plain paragraphs beside a list of teasers, with a notice that all pages repeat."""
+    words = "kettle sings river boat house bird tea cup".split()
+    texts = [" ".join(words[i % 8 :] + words) + f" {i}" for i in range(8)]
+    rows = [
+        (i, f"https://blog.example/{i}", "<body><div class='story'>"
+         f"<p>{text}</p><div class='hint'>Read us daily</div><p>{text} again</p></div>"
+         f"<div class='more'><h3>See {i}</h3><p>Short {i}</p><h3>Or {i}</h3><p>Brief {i}</p></div></body>")
+        for i, text in enumerate(texts)
+    ]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{text} {text} again" for i, text in enumerate(texts)}
+
+
 def test_outlines_align_into_one_wrapper():
     pages = [PAGE.format("<p>a</p>" * n) for n in (1, 2, 5)] + [PAGE.format("<p>a</p><blockquote>q</blockquote><p>b</p>")]
     wrapper = wrappers.align([wrappers.outline(p) for p in pages])

@@ -8,6 +8,10 @@ copies become one repeated group. The result is a regular expression without
 alternatives, the host's wrapper, with the amount of text in each slot. The
 container with most of that text holds the article, and its text is taken from
 every page, without what the template repeats.
+
+Classes and ids of few pages, such as tags and slugs, are left out of the outlines.
+A host's outlines are aligned in groups of bounded size, then the results of the
+groups, until one wrapper is left.
 """
 
 from __future__ import annotations
@@ -71,10 +75,12 @@ MARKED = 3
 #: Pages of a host that must repeat a text before it belongs to the template, and their share of all its pages.
 MIN_REPEATS = 3
 REPEATED_SHARE = 0.5
+#: The share of a host's pages, two at least, that must use a class or id before it belongs to the template.
+NAME_SHARE = 0.1
 #: The longest run of outline parts that is recognised when it repeats.
 LONGEST_UNIT = 6
-#: Groups in which a host's outlines are first aligned.
-FIRST_GROUPS = 16
+#: Wrappers of a host that are aligned by one task, on average.
+GROUP = 64
 
 
 class Container(str):
@@ -131,7 +137,8 @@ def _steps(page: str) -> Iterator[tuple[str, str, tuple[Container, ...]]]:
 
 
 def _container(name: str, attributes: str) -> Container:
-    names = re.findall(r"[a-z](?:[a-z_-]*[a-z])?", " ".join("".join(n) for n in NAMES.findall(attributes)).lower()) if "=" in attributes else []
+    given = " ".join("".join(n) for n in NAMES.findall(attributes)).lower() if "=" in attributes else ""
+    names = re.findall(r"[a-z](?:[a-z_-]*[a-z])?", given)
     container = Container(".".join([name, *names]))
     container.aside, container.size = False, 0
     return container
@@ -175,9 +182,24 @@ def outline(page: str) -> str:
     return outline_of([(place, 0, len(text)) for place, text in text_blocks(page)], frozenset())
 
 
-def outline_of(blocks: Iterable[tuple[str, int, int]], repeated: Collection[int]) -> str:
+def names_of(place: str) -> Iterator[str]:
+    """Each class, id and role at a place, with its element."""
+    for element, *names in (c.split(".") for c in place.split("/")):
+        yield from (f"{element}.{name}" for name in names)
+
+
+def shared_place(place: str, names: Collection[str] | None) -> str:
+    """The place with only those ``names`` that many pages share; None keeps all."""
+    if names is None:
+        return place
+    containers = (c.split(".") for c in place.split("/"))
+    return "/".join(".".join([element, *(n for n in own if f"{element}.{n}" in names)]) for element, *own in containers)
+
+
+def outline_of(blocks: Iterable[tuple[str, int, int]], repeated: Collection[int], names: Collection[str] | None = None) -> str:
     """The outline of (place, text key, length) blocks without ``repeated`` texts."""
-    return json.dumps(fold([[[place], False, False, [size]] for place, key, size in blocks if key not in repeated]), ensure_ascii=False)
+    parts = [[[shared_place(place, names)], False, False, [size]] for place, key, size in blocks if key not in repeated]
+    return json.dumps(fold(parts), ensure_ascii=False)
 
 
 def fold(parts: list[list]) -> list[list]:
@@ -265,8 +287,10 @@ def _own_article(blocks: list[tuple[str, str]]) -> str | None:
     return None
 
 
-def main_text(page: str | None, main: str | None, repeated: Collection[int] = frozenset()) -> str:
-    """The text at the place ``main`` without ``repeated`` texts.
+def main_text(
+    page: str | None, main: str | None, repeated: Collection[int] = frozenset(), names: Collection[str] | None = None
+) -> str:
+    """The text at the place ``main``, given in shared ``names``, without ``repeated`` texts.
 
     If the page has no text there, its own article or else all text outside of
     asides and page headers. A page that consists mostly of repeated texts is a
@@ -279,7 +303,8 @@ def main_text(page: str | None, main: str | None, repeated: Collection[int] = fr
             return [text for at, text in blocks if "header" not in (c.split(".")[0] for c in at.split("/"))]
         return [text for at, text in blocks if f"{at}/".startswith(f"{place}/")]
 
-    texts = (main and inside(main)) or inside(_own_article(blocks))
+    texts = [text for at, text in blocks if main and f"{shared_place(at, names)}/".startswith(f"{main}/")]
+    texts = texts or inside(_own_article(blocks))
     if repeated:
         varying = [text for text in texts if text_key(text) not in repeated]
         if 2 * sum(map(len, varying)) >= sum(map(len, texts)):
@@ -294,22 +319,46 @@ def with_host(rows: DataFrame, hosts: DataFrame) -> DataFrame:
     return rows.join(hosts, "host", "left")
 
 
+def marks_of(blocks: list[tuple[str, int, int]]) -> list[str]:
+    """The text keys and names of a page, once each, after an empty mark that stands for the page."""
+    return ["", *{str(key) for _, key, _ in blocks}, *{name for place, _, _ in blocks for name in names_of(place)}]
+
+
 def shared_marks(seen: DataFrame) -> DataFrame:
-    """``host`` and its ``shared`` marks: the keys of texts that most of its pages repeat."""
+    """``host`` and its ``shared`` marks: the keys of texts that most of its pages repeat, and names that many use."""
+    is_name = F.col("mark").contains(".")
     counts = seen.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("n"))
     totals = counts.where("mark = ''").select("host", F.col("n").alias("n_pages"))
     return (
-        counts.where(f"mark <> '' AND n >= {MIN_REPEATS}")
+        counts.where((F.col("mark") != "") & (F.col("n") >= F.when(is_name, 2).otherwise(MIN_REPEATS)))
         .join(totals, "host")
-        .where(F.col("n") >= REPEATED_SHARE * F.col("n_pages"))
+        .where(F.col("n") >= F.when(is_name, NAME_SHARE).otherwise(REPEATED_SHARE) * F.col("n_pages"))
         .groupBy("host")
         .agg(F.array_join(F.sort_array(F.collect_list("mark")), " ").alias("shared"))
     )
 
 
 @lru_cache(1_000)
-def repeated_texts(shared: str | None) -> frozenset[int]:
-    return frozenset(map(int, (shared or "").split()))
+def texts_and_names(shared: str | None) -> tuple[frozenset[int], frozenset[str] | None]:
+    """The keys of repeated texts, and the shared names; no names, but None, for a host whose pages share nothing."""
+    marks = (shared or "").split()
+    names = frozenset(m for m in marks if "." in m)
+    return frozenset(int(m) for m in marks if m not in names), names if marks else None
+
+
+def aligned_in_rounds(wrappers: DataFrame) -> DataFrame:
+    """``host`` and ``wrapper``, at most ``GROUP`` for each host."""
+
+    def aligned(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [align(rows["wrapper"])]})
+
+    wrappers = materialize(wrappers.distinct(), "wrappers")
+    while (most := wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > GROUP:
+        grouped = wrappers.withColumn("group", F.pmod(F.xxhash64("wrapper"), F.lit(-(-most // GROUP))))
+        # A fixed number of tasks: by size, all these short rows would go to one.
+        dealt = grouped.repartition(int(wrappers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "host", "group")
+        wrappers = materialize(dealt.groupBy("host", "group").applyInPandas(aligned, "host string, wrapper string"), "wrappers")
+    return wrappers
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -324,18 +373,15 @@ def host_templates(pages: DataFrame) -> DataFrame:
                 part = batch.slice(at, bpe.ROWS_AT_ONCE)
                 found = [[(place, text_key(text), len(text)) for place, text in text_blocks(p)] for p in part.column(1).to_pylist()]
                 blocks = pa.array([json.dumps(page, ensure_ascii=False) for page in found], pa.string())
-                marks = pa.array([["", *sorted({str(key) for _, key, _ in page})] for page in found], pa.list_(pa.string()))
+                marks = pa.array([marks_of(page) for page in found], pa.list_(pa.string()))
                 yield pa.record_batch([part.column(0), blocks, marks], names=["host", "blocks", "marks"])
 
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
-            found = pa.array([outline_of(json.loads(blocks), repeated_texts(shared)) for blocks, shared in rows], pa.string())
+            found = pa.array([outline_of(json.loads(blocks), *texts_and_names(shared)) for blocks, shared in rows], pa.string())
             yield pa.record_batch([batch.column(0), found], names=["host", "wrapper"])
 
-    def aligned(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [align(rows["wrapper"])]})
-
     def chosen(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": rows["host"].iloc[:1], "main": [main_container(align(rows["wrapper"]))]})
 
@@ -343,10 +389,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     seen = materialize(read_once.dropDuplicates(["host", "blocks"]), "page-blocks")
     shared = materialize(shared_marks(seen), "shared-marks")
     wrappers = with_host(seen.select("host", "blocks"), shared).mapInArrow(outlines, "host string, wrapper string")
-    first = wrappers.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(FIRST_GROUPS))).applyInPandas(
-        aligned, "host string, wrapper string"
-    )
-    mains = first.groupBy("host").applyInPandas(chosen, "host string, main string")
+    mains = aligned_in_rounds(wrappers).groupBy("host").applyInPandas(chosen, "host string, main string")
     return materialize(mains.join(shared, "host", "left"), "host-templates")
 
 
@@ -369,7 +412,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
             for at in range(0, batch.num_rows, bpe.ROWS_AT_ONCE):
                 part = batch.slice(at, bpe.ROWS_AT_ONCE)
                 rows = zip(*(part.column(c).to_pylist() for c in (2, 3, 4)), strict=True)
-                found = [main_text(page, main, repeated_texts(shared)) for page, main, shared in rows]
+                found = [main_text(page, main, *texts_and_names(shared)) for page, main, shared in rows]
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
     fields = joined.schema

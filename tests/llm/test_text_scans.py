@@ -149,11 +149,11 @@ def test_layout_names_and_forms_do_not_hide_the_article():
 
 
 def test_hosts_decide_what_is_article_and_what_repeats(spark):
-    """Plain paragraphs beside a list of teasers, with a notice that all pages repeat."""
+    """Plain paragraphs beside a list of teasers, with a notice that all pages repeat and a class of each page's own."""
     words = "kettle sings river boat house bird tea cup".split()
-    texts = [" ".join(words[i % 8 :] + words) + f" {i}" for i in range(8)]
+    texts = [" ".join(words[i % 8 :] + words) + f" {i}" for i in range(150)]
     rows = [
-        (i, f"https://blog.example/{i}", "<body><div class='story'>"
+        (i, f"https://blog.example/{i}", f"<body><div class='story {chr(97 + i // 26)}{chr(97 + i % 26)}x'>"
          f"<p>{text}</p><div class='hint'>Read us daily</div><p>{text} again</p></div>"
          f"<div class='more'><h3>See {i}</h3><p>Short {i}</p><h3>Or {i}</h3><p>Brief {i}</p></div></body>")
         for i, text in enumerate(texts)

@@ -8,7 +8,7 @@ are left after truncation, without looking at the documents again.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,8 @@ from panelkit.runtime import materialize
 
 #: Lengths summed together first, so that no task has to hold the whole histogram.
 BLOCK = 1024
+#: Context limits in common use, answered even if no document has just that length.
+USUAL_LIMITS = tuple(2**n for n in range(9, 18))
 
 
 def token_lengths(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
@@ -39,14 +41,17 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 
-def limits_table(histogram: DataFrame) -> DataFrame:
+def limits_table(histogram: DataFrame, limits: Iterable[int] = ()) -> DataFrame:
     """What each length means as a context limit.
 
-    One row for each length that occurs: documents of that length, documents
+    One row for each length that occurs and each of ``limits``: documents of that length, documents
     and tokens at or above it, tokens left if every document is cut to it, and
     the share of documents that fit (the quantile of that length). An empty
     histogram gives no rows.
     """
+    if asked := [(limit, 0) for limit in limits]:  # lengths of no document, so that they change no sum
+        more = histogram.sparkSession.createDataFrame(asked, "n_tokens long, n_docs long")
+        histogram = histogram.unionByName(more).groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
     blocks = (
         histogram.groupBy(F.expr(f"n_tokens div {BLOCK}").alias("block"))
         .agg(F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens"))
@@ -71,7 +76,7 @@ def limits_table(histogram: DataFrame) -> DataFrame:
         .withColumn("docs_at_least", suffix(F.col("n_docs"), "docs_above"))
         .withColumn("tokens_at_least", suffix(F.col("n_docs") * F.col("n_tokens"), "tokens_above"))
     )
-    return sums.select(
+    return sums.where("all_docs > 0").select(
         "n_tokens",
         "n_docs",
         "docs_at_least",
@@ -86,4 +91,4 @@ def token_budget(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     histogram = length_histogram(token_lengths(docs, tokenizer))
-    return limits_table(materialize(histogram, "token-lengths"))
+    return limits_table(materialize(histogram, "token-lengths"), USUAL_LIMITS)

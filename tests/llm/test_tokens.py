@@ -86,3 +86,12 @@ def test_word_table_encodes_and_decodes_like_the_library(make_docs, vocabulary,
         assert got[i]["ids"] == " ".join(map(str, want)), repr(text)
         assert got[i]["n_tokens"] == len(want)
         assert got[i]["decoded"] == library.decode(want, skip_special_tokens=False)
+
+
+def test_any_context_limit_has_an_answer(spark):
+    histogram = spark.createDataFrame([(10, 2), (3000, 1), (5000, 3)], "n_tokens long, n_docs long")
+    rows = {r["n_tokens"]: tuple(r)[1:] for r in token_counts.limits_table(histogram, [2048, 5000, 8192]).collect()}
+    assert sorted(rows) == [10, 2048, 3000, 5000, 8192]
+    assert rows[2048] == (0, 4, 18_000, 20 + 4 * 2048, 2 / 6)
+    assert rows[5000] == (3, 3, 15_000, 18_020, 1) and rows[8192] == (0, 0, 0, 18_020, 1)
+    assert token_counts.limits_table(histogram.limit(0), [2048]).count() == 0

@@ -18,7 +18,9 @@ Two physical strategies compute the same result:
   data are the last ``n`` values before each block (its carry-in) and the sum
   of each earlier block (its offset); both tables hold at most ``n`` rows per
   (series, block) pair, so no task ever holds more than one block, however
-  large a series grows.
+  large a series grows. With keys, a window brings each block's series together
+  once more. Without keys the sums are taken while the sorted rows pass by, so
+  the rows are exchanged only once.
 
 ``smooth`` picks the strategy per series: series above a row threshold take
 the blocked path, the rest the windowed one.
@@ -26,8 +28,11 @@ the blocked path, the rest the windowed one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +85,36 @@ def windowed_smooth(
 # --- blocked strategy --------------------------------------------------------
 
 
+def _sums_while_passing(df: DataFrame, value: str, n: int) -> DataFrame:
+    """Add to ordered rows their block, position and place in it, and sum and count of the ``n`` values before them there.
+
+    A block is one partition. Only the last ``n`` values of a batch are carried to the next.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, seen = TaskContext.get().partitionId(), 0
+        values, known = np.zeros(n), np.zeros(n, dtype=np.int64)
+        for batch in batches:
+            column = batch.column(batch.schema.get_field_index(value))
+            values = np.concatenate([values[-n:], column.cast(pa.float64()).fill_null(0.0).to_numpy(zero_copy_only=False)])
+            known = np.concatenate([known[-n:], column.is_valid().to_numpy(zero_copy_only=False).astype(np.int64)])
+            before = np.lib.stride_tricks.sliding_window_view
+            index = np.arange(seen, seen + len(column), dtype=np.int64)
+            seen += len(column)
+            added = {
+                _BLK: np.full(len(column), block, dtype=np.int64),
+                _POS: (block << _PARTITION_BITS) + index,
+                "__idx": index + 1,
+                "__bsum": before(values, n)[:-1].sum(axis=1),
+                "__bcnt": before(known, n)[:-1].sum(axis=1),
+            }
+            names = batch.schema.names + list(added)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, added.values())], names=names)
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema]
+    return df.mapInArrow(add, ", ".join([*fields, f"{_BLK} long, {_POS} long, __idx long, __bsum double, __bcnt long"]))
+
+
 def blocked_smooth(
     df: DataFrame,
     keys: Sequence[str],
@@ -101,23 +136,22 @@ def blocked_smooth(
     #    (which may be interchanged freely) is spread over several blocks.
     key_order = [F.col(k).asc_nulls_first() for k in keys]
     with_id = df.withColumn("__rid", F.monotonically_increasing_id())
-    ranked = (
-        with_id.orderBy(*key_order, *order, F.col("__rid"))
-        .drop("__rid")
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    ranked = materialize(ranked, "positions").withColumn(_BLK, F.shiftright(F.col(_POS), _PARTITION_BITS))
-
+    ordered = with_id.orderBy(*key_order, *order, F.col("__rid")).drop("__rid")
     part = keys + [_BLK]
     w = Window.partitionBy(*part).orderBy(_POS)
-    frame = w.rowsBetween(-n, -1)
-    rows = ranked.withColumns(
-        {
-            "__idx": F.row_number().over(w),
-            "__bsum": F.sum(value).over(frame),
-            "__bcnt": F.count(value).over(frame),
-        }
-    )
+    if keys:
+        ranked = materialize(ordered.withColumn(_POS, F.monotonically_increasing_id()), "positions")
+        ranked = ranked.withColumn(_BLK, F.shiftright(F.col(_POS), _PARTITION_BITS))
+        frame = w.rowsBetween(-n, -1)
+        rows = ranked.withColumns(
+            {
+                "__idx": F.row_number().over(w),
+                "__bsum": F.sum(value).over(frame),
+                "__bcnt": F.count(value).over(frame),
+            }
+        )
+    else:
+        rows = ranked = materialize(_sums_while_passing(ordered, value, n), "positions")
 
     # 2. Carry-in: the last n rows before each (series, block), taken from the
     #    tails of earlier blocks (at most n rows per pair). Inside a block a

@@ -198,5 +198,6 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, bronze_path: str, f
     """
     stored = read_table(spark, bronze_path, fmt)
     check_schema(delivery.schema, stored.schema)
-    write_table(materialize(localities.merge_delivery(stored, delivery), "merged-bronze"), bronze_path, "overwrite", fmt)
+    merged = materialize(localities.merge_delivery(stored, delivery), "merged-bronze")
+    write_table(merged, bronze_path, "overwrite", fmt, keeps_deliveries=True)
     return bronze_path

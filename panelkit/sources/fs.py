@@ -32,6 +32,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
+
+
 def move_files(spark: SparkSession, source: str, target: str) -> int:
     """Move the visible files of a folder into another one of the same store; return how many."""
     fs, p = _fs_and_path(spark, source)

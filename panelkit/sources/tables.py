@@ -46,33 +46,54 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet") -> None:
+def _deliveries(path: str) -> str:
+    """Where a table's deliveries are noted: beside its folder, which an overwrite empties."""
+    return f"{path.rstrip('/')}_deliveries"
+
+
+def _load(spark: SparkSession, path: str) -> str:
+    """Deliveries are noted for each load of a table, since replacing all rows also removes earlier deliveries."""
+    folder = _deliveries(path)
+    loads = fs.list_dirs(spark, folder) if fs.exists(spark, folder) else []
+    return max(loads, default="load-000000")
+
+
+def write_table(
+    df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet", keeps_deliveries: bool = False
+) -> None:
     """Write ``df`` to the table at ``path``.
 
     ``append`` first checks the schema against the stored table; ``overwrite``
     replaces contents and schema; ``ignore`` keeps an existing table;
-    ``error``/``errorifexists`` fail if the table exists.
+    ``error``/``errorifexists`` fail if the table exists. An ``overwrite`` means
+    that deliveries appended before are gone and may be appended again, unless
+    the new rows still hold them (``keeps_deliveries``).
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
     spark = df.sparkSession
     if mode == "append" and table_exists(spark, path):
         check_schema(df.schema, read_table(spark, path, fmt).schema)
+    if mode == "overwrite" and not keeps_deliveries and fs.exists(spark, _deliveries(path)):
+        next_load = int(_load(spark, path).removeprefix("load-")) + 1
+        fs.make_dir(spark, fs.join(_deliveries(path), f"load-{next_load:06d}"))
     df.write.format(fmt).mode(mode).save(path)
 
 
 def append_once(df: DataFrame, path: str, delivery_id: str, fmt: str = "parquet") -> bool:
     """Append a delivery exactly once, however often the job is stopped and run again.
 
-    The delivery is first written in full to ``<path>/_deliveries/<id>``, which
-    readers do not see. Its files are then moved into the table one by one. A
-    restart finds the complete copy and moves the files that are still there.
-    Returns True if this call moved any. Tables must be plain folders of files.
+    The delivery is first written in full beside the table, in
+    ``<path>_deliveries``. Its files are then moved into the table one by one. A
+    restart finds the complete copy and moves the files that are still there,
+    also if other deliveries have been merged into the table since. Returns True
+    if this call moved any. Tables must be plain folders of files.
     """
     spark = df.sparkSession
-    staged = fs.join(path, "_deliveries", delivery_id)
+    staged = fs.join(_deliveries(path), _load(spark, path), delivery_id)
     if not fs.exists(spark, fs.join(staged, "_SUCCESS")):
         if table_exists(spark, path):
             check_schema(df.schema, read_table(spark, path, fmt).schema)
         df.write.format(fmt).mode("overwrite").save(staged)
+    fs.make_dir(spark, path)
     return fs.move_files(spark, staged, path) > 0

@@ -26,7 +26,6 @@ from panelkit.sources import fs
 from panelkit.sources.landing import (
     bind_by_header,
     file_headers,
-    numbered,
     readable,
     rejected,
     text_lines,
@@ -42,11 +41,10 @@ def _batch_writer(bronze_path: str, rejects_path: str, schema: StructType, fmt:
     names = schema.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered(batch)
-        headers = file_headers(lines, names, delimiter).cache()  # one row per file, used several times
+        headers = file_headers(batch, names, delimiter).cache()  # one row per file, used several times
         try:
             small = headers.count() <= broadcast_row_limit(batch.sparkSession)
-            parsed = bind_by_header(lines, headers, schema, small, delimiter)
+            parsed = bind_by_header(batch, headers, schema, small, delimiter)
             rejected(parsed).write.format(fmt).mode("overwrite").save(fs.join(rejects_path, f"batch_id={batch_id}"))
             readable(parsed).write.format(fmt).mode("overwrite").save(fs.join(bronze_path, f"batch_id={batch_id}"))
         finally:

@@ -45,3 +45,19 @@ def test_row_counts_reads_one_column(spark, data_dir):
 def test_slice_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(q.series_slice(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(data), LessThan(data,2021-01-01)" in plan or "LessThan(data" in plan
+
+
+def test_whole_input_series_moves_its_rows_once_in_even_blocks(spark, data_dir):
+    """The rows are exchanged for the written, sorted copy; only block ends move afterwards."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = q.trailing_mean_global(spark, f"{data_dir}/sf0.01")
+        assert not [i for i in _exchange_inputs(_plan(df)) if "regiao" in i]
+        written = next(name for name in df.inputFiles() if "positions" in name).rpartition("/")[0]
+        sizes = [r["count"] for r in spark.read.parquet(written).groupBy("__blk").count().collect()]
+    finally:
+        for name, value in saved.items():
+            spark.conf.set(name, value)
+    assert len(sizes) == 12 and max(sizes) < 2 * sum(sizes) / len(sizes)

@@ -158,6 +158,52 @@ def test_line_places_count_over_all_byte_ranges_of_a_file(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+@pytest.fixture()
+def cut_anew(spark):
+    """Call to make Spark cut files into other pieces than before, as it does when executors join or leave."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes")
+    saved = {n: spark.conf.get(n, None) for n in names}
+
+    def cut(size, pieces, cost="1"):
+        for name, value in zip(names, (size, pieces, cost), strict=True):
+            spark.conf.set(name, value)
+
+    yield cut
+    for name, value in saved.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _many_files(folder):
+    """Ten files of different length with a damaged line and a repeated header each."""
+    for f in range(10):
+        names = NAMES if f % 2 else list(reversed(NAMES))
+        rows = [_line(_record(casos_novos=str(1000 * f + i)), names) for i in range(20 + 13 * f)]
+        _write(folder, f"{f}.csv", "\n".join([";".join(names), *rows, "cut", ";".join(names), ""]))
+    return {1000 * f + i for f in range(10) for i in range(20 + 13 * f)}
+
+
+def test_batch_rows_do_not_depend_on_how_files_are_cut(spark, scratch, cut_anew):
+    numbers = _many_files(scratch)
+    for header_cut, row_cut in ((("128m", "1"), ("2000", "64")), (("3000", "50"), ("128m", "1"))):
+        cut_anew(*header_cut)
+        parsed = landing.parse_landing(spark, scratch)  # reads the headers
+        cut_anew(*row_cut)
+        good = [r.casos_novos for r in landing.readable(parsed).collect()]
+        assert (len(good), set(good)) == (len(numbers), numbers)
+        bad = sorted((os.path.basename(r.file_path), r.line[:3], r.reason) for r in landing.rejected(parsed).collect())
+        assert bad == sorted(x for f in range(10) for x in [(f"{f}.csv", "cut", "fields"), (f"{f}.csv", "reg" if f % 2 else "int", "value")])
+
+
+def test_line_places_do_not_depend_on_how_files_are_cut(spark, scratch, cut_anew):
+    _many_files(scratch)
+    expected = sorted((f"{f}.csv", 22 + 13 * f + i, reason) for f in range(10) for i, reason in enumerate(["fields", "value"]))
+    for first, then in ((("128m", "1"), ("2000", "64")), (("3000", "50"), ("128m", "1"))):
+        cut_anew(*first)
+        listed = landing.landing_rejects(spark, scratch)
+        cut_anew(*then)
+        assert sorted((r.file_name, r.line_no, r.reason) for r in listed.collect()) == expected
+
+
 def _frame(spark, n, extra=False):
     schema = "k int, v string" + (", x int" if extra else "")
     return spark.createDataFrame([(i, f"v{i}") + ((1,) if extra else ()) for i in range(n)], schema)
@@ -209,6 +255,19 @@ def test_delivery_interrupted_before_its_move_is_present_once(spark, scratch, mo
     assert sorted(r.v for r in tables.read_table(spark, path).collect()) == ["v0", "v0", "v1", "v1", "v2"]
 
 
+def test_delivery_is_present_once_after_a_merge_and_again_after_a_new_load(spark, scratch):
+    path, names = os.path.join(scratch, "t"), "estado string, municipio string, data date, casos_novos int"
+    stored, first, second = (spark.createDataFrame([("S", town, dt.date(2021, 1, 1), 1)], names) for town in "abc")
+    tables.write_table(stored, path, "overwrite")
+    tables.append_once(first, path, "d1")
+    layers.merge_delivery(spark, second, path)
+    assert tables.append_once(first, path, "d1") is False  # a restart of the earlier job
+    assert sorted(r.municipio for r in tables.read_table(spark, path).collect()) == ["a", "b", "c"]
+    tables.write_table(stored, path, "overwrite")  # a new load, without the deliveries
+    assert tables.append_once(first, path, "d1") is True
+    assert sorted(r.municipio for r in tables.read_table(spark, path).collect()) == ["a", "b"]
+
+
 def test_catalog_import_replaces_schemas(spark, scratch):
     root = os.path.join(scratch, "tree")
     for schema, table, n in (("geo", "region", 5), ("geo", "nation", 25), ("sales", "orders", 7)):

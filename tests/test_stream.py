@@ -85,3 +85,32 @@ def test_silver_over_a_streamed_bronze_has_the_usual_columns(spark, scratch):
     landing_stream.ingest_available(spark, inbox, bronze, ckpt, rejects)
     silver = layers.silver_job(spark, bronze, os.path.join(scratch, "silver"))
     assert len(spark.read.parquet(silver).columns) == 26
+
+
+def test_stream_rows_do_not_depend_on_how_files_are_cut(spark, scratch, monkeypatch):
+    """Files are cut differently between the header step and the row step of a batch."""
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for f in range(6):
+        _file(inbox, f"{f}.csv", NAMES, [_row(100 * f + i) for i in range(40 + f)])
+    sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    saved = [spark.conf.get(n) for n in sizes]
+    bind = landing_stream.bind_by_header
+
+    def cut_then_bind(lines, *rest):
+        again = landing_stream.text_lines(spark.read, inbox)  # the same lines, read anew
+        for name, value in zip(sizes, ("900", "1"), strict=True):
+            spark.conf.set(name, value)
+        return bind(again, *rest)
+
+    monkeypatch.setattr(landing_stream, "bind_by_header", cut_then_bind)
+    bronze, rejects = os.path.join(scratch, "bronze"), os.path.join(scratch, "rejects")
+    write = landing_stream._batch_writer(bronze, rejects, presets.PANEL_SCHEMA, "parquet")
+    try:
+        write(landing_stream.text_lines(spark.read, inbox), 0)
+    finally:
+        for name, value in zip(sizes, saved, strict=True):
+            spark.conf.set(name, value)
+    got = sorted(r.casos_novos for r in landing_stream.read_bronze(spark, bronze).collect())
+    assert got == [100 * f + i for f in range(6) for i in range(40 + f)]
+    assert landing_stream.read_rejects(spark, rejects).count() == 0

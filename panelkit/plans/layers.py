@@ -79,6 +79,13 @@ def single_series(
 # --- jobs --------------------------------------------------------------------
 
 
+def record_rejects(parsed: DataFrame, bronze_path: str, fmt: str = "parquet", found: bool = True) -> None:
+    """Store the lines that could not be read beside bronze, in place of those of an earlier load."""
+    spark, path = parsed.sparkSession, f"{bronze_path.rstrip('/')}_rejects"
+    if found or table_exists(spark, path):
+        write_table(rejected(parsed), path, "overwrite", fmt)
+
+
 def bronze_job(
     spark: SparkSession,
     landing_path: str,
@@ -97,14 +104,12 @@ def bronze_job(
     such as ``skip_wrong_files`` to set files with a wrong header aside too.
     """
     parsed = parse_landing(spark, landing_path, schema, **options)
-    rejects_path = f"{bronze_path.rstrip('/')}_rejects"
     seen = Observation()
     counted = parsed.observe(seen, F.count_if(F.col("_reason").isNotNull()).alias("rejected"))
     write_table(readable(counted), bronze_path, "overwrite", fmt)
     if seen.get["rejected"]:
         log.warning("%s landing line(s) could not be read", seen.get["rejected"])
-    if seen.get["rejected"] or table_exists(spark, rejects_path):  # no rejects of an earlier load may stay
-        write_table(rejected(parsed), rejects_path, "overwrite", fmt)
+    record_rejects(parsed, bronze_path, fmt, found=bool(seen.get["rejected"]))
     return bronze_path
 
 

@@ -20,7 +20,18 @@ from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.functions import calendar
-from panelkit.operators import localities, outliers, quality, reports, sequence, shaping
+from panelkit.operators import (
+    hierarchy,
+    level_shifts as shifts,
+    localities,
+    outbreaks,
+    outliers,
+    quality,
+    reports,
+    reproduction,
+    sequence,
+    shaping,
+)
 from panelkit.operators.smoothing import smooth_series as _smooth_series
 from panelkit.plans import layers
 from panelkit.runtime import scratch_path
@@ -332,6 +343,29 @@ def case_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return localities.forecast(case_reports(spark, sf_dir), DEFAULT_CUTOFF)
 
 
+def coherent_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expected new cases of municipalities, states and the country, which add up."""
+    return hierarchy.coherent_forecast(case_reports(spark, sf_dir), DEFAULT_CUTOFF)
+
+
+# --- course of the epidemic ---------------------------------------------------
+
+
+def reproduction_number(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each state's reproduction number for every day."""
+    return reproduction.reproduction_number(unify_names(spark, sf_dir))
+
+
+def level_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each municipality's history in periods of steady level."""
+    return shifts.level_shifts(unify_names(spark, sf_dir))
+
+
+def outbreak_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each health region's most unlikely excess of cases, and its probability."""
+    return outbreaks.outbreak_scan(unify_names(spark, sf_dir))
+
+
 # --- panel health ------------------------------------------------------------
 
 

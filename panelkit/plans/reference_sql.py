@@ -317,3 +317,23 @@ MERGED_DELIVERY = f"""
     SELECT {ALL_COLUMNS} FROM case_reports c WHERE NOT EXISTS (
         SELECT 1 FROM report_revisions r WHERE r.data = c.data
             AND r.estado IS NOT DISTINCT FROM c.estado AND r.municipio IS NOT DISTINCT FROM c.municipio)"""
+
+REPRODUCTION_NUMBER = f"""
+    WITH towns AS (SELECT estado, municipio, CAST(data AS DATE) AS data, avg(casos_novos) AS casos FROM ({UNIFIED_NAMES})
+        WHERE municipio IS NOT NULL AND data IS NOT NULL AND casos_novos IS NOT NULL GROUP BY ALL),
+    reported AS (SELECT estado, data, sum(casos) AS casos FROM towns GROUP BY ALL),
+    calendar AS (
+        SELECT estado, CAST(unnest(generate_series(min(data), max(data), INTERVAL 1 DAY)) AS DATE) AS data FROM reported GROUP BY estado
+    ),
+    days AS (
+        SELECT c.estado, c.data, coalesce(r.casos, 0) AS casos
+        FROM calendar c LEFT JOIN reported r ON r.data = c.data AND r.estado IS NOT DISTINCT FROM c.estado
+    ),
+    weights AS (SELECT unnest([1, 2, 3, 4, 5, 6, 7]) AS lag, unnest([1, 2, 3, 4, 3, 2, 1]) / 16 AS weight),
+    expected AS (
+        SELECT d.estado, d.data, any_value(d.casos) AS casos, coalesce(sum(weight * e.casos), 0) AS expected
+        FROM days d CROSS JOIN weights LEFT JOIN days e ON e.data = d.data - lag AND e.estado IS NOT DISTINCT FROM d.estado
+        GROUP BY d.estado, d.data
+    )
+    SELECT estado, data, casos, CASE WHEN sum(expected) OVER week >= 1e-9 THEN sum(casos) OVER week / sum(expected) OVER week END
+    FROM expected WINDOW week AS (PARTITION BY estado ORDER BY data ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""

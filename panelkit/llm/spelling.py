@@ -11,6 +11,7 @@ is never larger than the alphabet.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.llm.exprs import ascii_lower, text_or_empty
+from panelkit.llm import bpe
 from panelkit.runtime import materialize
 
-#: Latin letters, with the usual accents.
-NOT_LETTERS = "[^A-Za-zÀ-ÿ]+"
+#: Runs of Latin letters, with the usual accents.
+LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
+#: Words gathered before they are handed back to Spark.
+WORDS_AT_ONCE = 50_000
 LEAST_CHARS = 5
 LEAST_COUNT = 3
 #: A form must be at least this many times as frequent as its variant.
@@ -35,8 +38,21 @@ PARTITION_BITS = 33
 
 def letter_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``word`` for every run of letters in the whole texts, A to Z in lower case."""
-    runs = F.split(ascii_lower(text_or_empty(docs[text_col])), NOT_LETTERS)
-    return docs.select(docs[id_col].alias("doc_id"), F.explode(runs).alias("word")).where("word != ''")
+    key = bpe.id_field(docs, id_col)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, words = [], []
+            for at in range(batch.num_rows):
+                text = batch.column(1)[at].as_py() or ""
+                found = LETTERS.findall(text.encode().lower().decode())  # bytes know only A to Z
+                rows += [at] * len(found)
+                words += found
+                if len(words) >= WORDS_AT_ONCE or at == batch.num_rows - 1:
+                    yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int32())), pa.array(words, pa.string())], names=["doc_id", "word"])
+                    rows, words = [], []
+
+    return docs.select(docs[id_col], docs[text_col]).mapInArrow(runs, T.StructType([key, T.StructField("word", T.StringType())]))
 
 
 def frequent_words(words: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Token ids are those that the ``tokenizers`` library gives for its file. The
 merging itself is left to ``tiktoken``, loaded with the same vocabulary, which
-takes a fifth of the time. Texts that hold a special token go to the former.
+takes a fifth of the time. Texts that hold a special token go to the former, and
+so do those with very long white space, which the latter cannot split.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -25,6 +27,10 @@ SHOWN_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 #: The split of a text into words before merging, as this kind of vocabulary defines it.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space this long is left to the slower library.
+LONG_SPACE = 10_000
+LONG_SPACES = re.compile(rf"\s{{{LONG_SPACE}}}")
+
 
 def byte_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for."""
@@ -55,7 +61,7 @@ class ByteBpe:
         """The ids of ``text``; none for a missing text."""
         if not text:
             return b""
-        if any(special in text for special in self.specials):
+        if any(special in text for special in self.specials) or (len(text) >= LONG_SPACE and LONG_SPACES.search(text)):
             return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self.ordinary(text)).tobytes()
 

@@ -4,8 +4,8 @@ Every pair of neighbouring words is looked up among the positions of known
 license phrases and notices. A pair found at word ``i`` of a document and word
 ``j`` of a template votes for the diagonal ``i - j``. A whole phrase puts all its
 votes on one diagonal. A notice with words added or left out spreads them over
-neighbouring ones, which are merged. A span counts if it holds enough different
-pairs of its template.
+neighbouring ones, which are merged. Each span is then verified: enough of the
+template's pairs must follow each other in its order, over about its length.
 
 All work is done by built-in functions. Pairs that occur in no template are
 dropped before rows are made of them, and the templates are a short fixed list.
@@ -30,6 +30,17 @@ NOTICES = {
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "mozilla public licence": "mpl",
+    "general public licence": "gpl",
+    "apache licence": "apache",
+    "mit licence": "mit",
+    "isc license": "isc",
+    "bsd license": "bsd",
+    "bsd licence": "bsd",
+    "2 clause bsd": "bsd",
+    "3 clause bsd": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
     "eclipse public license": "epl",
     "cc by nc": "cc-by-nc",
     "cc by sa": "cc-by-sa",
@@ -37,8 +48,17 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "permission is hereby granted free of charge to any person obtaining a copy of this software "
     "and associated documentation files": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial "
+    "portions of the software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited "
+    "to the warranties of merchantability fitness for a particular purpose and noninfringement": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied "
+    "warranties": "bsd",
     "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
+    "the software is provided as is and the author disclaims all warranties with regard to this software": "isc",
     "licensed under the apache license version 2 0": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu "
     "general public license": "gpl",
@@ -46,8 +66,9 @@ NOTICES = {
 #: Diagonals this close belong together in a template of more than ``SHORT`` words.
 SLACK = 3
 SHORT = 6
-#: The share of a template's word pairs that a span must hold.
+#: The share of a template's word pairs that a span must hold in order, and how much longer than them it may be.
 COVERAGE = 0.8
+STRETCH = 1.25
 
 #: Everything but ASCII letters, digits and characters beyond ASCII separates words.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -109,14 +130,17 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     slack = F.when(F.col("pairs") >= SHORT, SLACK).otherwise(0)
     starts = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > slack, F.lit(True))
+    placed = F.transform("ats", lambda at: F.struct((F.col("diagonal") + at).alias("word"), at.alias("at")))
+    in_order = F.filter("found", lambda pair, i: F.coalesce(pair["at"] > F.get("found", i - 1)["at"], F.lit(True)))
     spans = (
         diagonals.withColumn("starts", starts.cast("int"))
         .withColumn("span", F.sum("starts").over(along))
         .groupBy(*doc, "template", "label", "is_name", "pairs", "span")
-        .agg(F.min("diagonal").cast("long").alias("first_word"), F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats"))
-        .withColumn("coverage", F.size("ats") / F.col("pairs"))
+        .agg(F.min("diagonal").cast("long").alias("first_word"), F.array_sort(F.flatten(F.collect_list(placed))).alias("found"))
+        .withColumn("coverage", F.size(F.array_distinct(F.transform(in_order, lambda p: p["at"]))) / F.col("pairs"))
+        .withColumn("length", F.try_element_at("found", F.lit(-1))["word"] - F.get("found", F.lit(0))["word"] + 1)
     )
-    whole = F.col("coverage") >= F.when(F.col("pairs") >= SHORT, COVERAGE).otherwise(1.0)
+    whole = (F.col("length") <= STRETCH * F.col("pairs") + slack) & (F.col("coverage") >= F.when(F.col("pairs") >= SHORT, COVERAGE).otherwise(1.0))
     kept = F.when(whole, F.struct("template", "label", "first_word", "coverage", "is_name"))
     return spans.groupBy(*doc).agg(F.collect_list(kept).alias("spans")).drop("row")
 

@@ -234,7 +234,7 @@ def mixed_blocks(
         .groupBy("source_no", "source", "block")
         .agg(F.array_join(F.array_sort(F.collect_list("piece"))["text"], " ").alias("text"))  # at most a block's words
     )
-    return slots.join(texts, ["source_no", "block"]).select("shard", "slot", "source", "text")
+    return slots.join(texts.hint("merge"), ["source_no", "block"]).select("shard", "slot", "source", "text")
 
 
 def words_taken(
@@ -249,7 +249,7 @@ def words_taken(
     sources, pieces, slots = _parts(docs, weights, share, most, block_words, seed, id_col, text_col, source_col, False)
     uses = slots.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
     taken = (
-        pieces.join(uses, ["source_no", "block"], "left")
+        pieces.join(uses.hint("merge"), ["source_no", "block"], "left")  # both sides grow with the corpus
         .groupBy("row", "doc_id", "size", "source_no")
         .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken"))
     )

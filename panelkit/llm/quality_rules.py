@@ -1,9 +1,10 @@
 """Rule-based document quality, with the rules run as a short-circuit cascade.
 
 A document is rejected as soon as one rule fails, so the order of the rules
-decides how much is computed, never what is kept. The order comes from a small
+decides how much is computed, never what is kept. The order comes from a random
 sample: each rule is timed on it and its rejections are counted, and the rules
-with the most rejections per second go first.
+with the most rejections per second go first. The time that a rule which does
+nothing takes is Spark's own, and is taken off.
 
 Everything runs on built-in functions over one document at a time. There is no
 shuffle, so copies and large sources have no effect on the balance of tasks.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.exprs import let, pieces_of, text_or_empty, window_hashes
+from panelkit.runtime import materialize
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -26,8 +28,11 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 #: The sample that only orders the rules: so many texts, each of so many characters at most.
-SAMPLE_ROWS = 200
-SAMPLE_TEXT_CHARS = 100_000
+SAMPLE_ROWS = 1_000
+SAMPLE_TEXT_CHARS = 20_000
+#: At most one row in so many is looked at for it.
+SAMPLE_SPREAD = 10
+TIMINGS = 3
 
 
 class Document:
@@ -146,27 +151,40 @@ def cascade(rules: Sequence[Rule], doc: Document) -> Column:
     return verdict
 
 
+def rejections_and_seconds(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text") -> dict[str, tuple[int, float]]:
+    """How many documents of a random sample each rule rejects, and how long it takes by itself.
+
+    The sample has at most ``SAMPLE_ROWS`` rows, each in ``SAMPLE_SPREAD`` read.
+    """
+    text = text_or_empty(docs[text_col])
+    share = min(1.0, max(1 / SAMPLE_SPREAD, 2 * SAMPLE_ROWS / max(1, docs.count())))
+    chosen = docs.select(text.alias("text")).sample(share, seed=1).where(F.length("text") <= SAMPLE_TEXT_CHARS)
+    sample = materialize(chosen.limit(SAMPLE_ROWS).coalesce(1), "rule-sample")
+
+    def timed(rejects: Callable[[Document], Column]) -> tuple[int, float]:
+        def rejected() -> int:  # a new query each time: Spark would reuse the stages of an old one
+            return sample.agg(F.count_if(with_document(F.col("text"), rejects)).alias("n")).collect()[0]["n"]
+
+        n, seconds = rejected(), []  # compiles
+        for _ in range(TIMINGS):
+            began = time.perf_counter()
+            rejected()
+            seconds.append(time.perf_counter() - began)
+        return n, min(seconds)
+
+    # Looks at the words, so that splitting them is no rule's cost either.
+    _, overhead = timed(lambda doc: doc.n_words < 0)
+    found = {rule.name: timed(rule.rejects) for rule in rules}
+    return {name: (rejected, max(1e-4, seconds - overhead)) for name, (rejected, seconds) in found.items()}
+
+
 def by_rejection_per_cost(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text") -> list[Rule]:
     """Order ``rules`` by how many sample documents they reject per second.
 
-    The sample is at most ``SAMPLE_ROWS`` rows read from the front of the
-    table. Timings vary between runs, and with them the order, but a document
-    is kept under one order exactly when it is kept under any other.
+    Timings vary between runs, and with them the order, but a document is kept
+    under one order exactly when it is kept under any other.
     """
-    text = text_or_empty(docs[text_col])
-    rows = docs.select(text.alias("text")).where(F.length("text") <= SAMPLE_TEXT_CHARS).limit(SAMPLE_ROWS).collect()
-    if not rows:
-        return list(rules)
-    sample = docs.sparkSession.createDataFrame(rows, "text string").coalesce(1)
-
-    def timed(rule: Rule) -> float:
-        query = sample.agg(F.count_if(with_document(F.col("text"), rule.rejects)).alias("n"))
-        query.collect()  # compiles
-        began = time.perf_counter()
-        rejected = query.collect()[0]["n"]
-        return rejected / (time.perf_counter() - began)
-
-    worth = {rule.name: timed(rule) for rule in rules}
+    worth = {name: rejected / seconds for name, (rejected, seconds) in rejections_and_seconds(docs, rules, text_col).items()}
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 

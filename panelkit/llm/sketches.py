@@ -4,8 +4,9 @@ A sketch holds every hash below one bound that all documents share, so its size
 follows the document's, and the sketches of a short and a very long document
 still hold the same hashes for the passages they share. The part of a sketch
 found in another estimates how much of its document the other contains.
-Sketches of parts merge into that of the whole. Short documents keep at least
-``LEAST_KEPT`` hashes, and are compared below the lower of two bounds.
+Sketches of parts merge into that of the whole. The estimate is only as fine as
+the sketch: a document of ten shingles keeps two or three hashes, and one of
+very few words may keep none.
 
 All work is done by built-in functions. The one shuffle, which brings each
 document next to its successor, deals out ranges of ids of about equal size.
@@ -19,16 +20,14 @@ from pyspark.sql import functions as F
 from panelkit.llm.exprs import ascii_lower, let, text_or_empty, words_of
 
 SHINGLE_WORDS = 5
-#: One shingle hash in so many is kept.
-ONE_IN = 16
-LEAST_KEPT = 64
-TOP = 2**63 - 1
+#: Shingle hashes up to this bound are kept: one in four.
+BOUND = (2**63 - 1) // 4
 #: Ranges of ids for each shuffle partition, so that partitions even out.
 RANGES_PER_PARTITION = 4
 
 
 def sketch(text: Column) -> Column:
-    """A struct of ``bound`` and ``hashes``: all different shingle hashes up to the bound, in order.
+    """All different shingle hashes up to the bound, in order.
 
     A to Z count as a to z. A text of fewer than ``SHINGLE_WORDS`` words is one
     shingle, and one without words has no hashes.
@@ -42,37 +41,28 @@ def sketch(text: Column) -> Column:
         )
         return F.when(F.size(h) < SHINGLE_WORDS, whole).otherwise(runs)
 
-    def kept(hashes: Column) -> Column:
-        bound = F.when(F.size(hashes) <= LEAST_KEPT, F.lit(TOP)).otherwise(
-            F.greatest(F.lit(TOP // ONE_IN), F.get(hashes, F.lit(LEAST_KEPT - 1)))
-        )
-        return let(bound, lambda b: F.struct(b.alias("bound"), F.filter(hashes, lambda x: x <= b).alias("hashes")))
-
     words = F.transform(words_of(ascii_lower(text_or_empty(text))), lambda w: F.xxhash64(w))
-    return let(let(words, lambda h: F.sort_array(F.array_distinct(shingles(h)))), kept)
+    return let(words, lambda h: F.sort_array(F.array_distinct(F.filter(shingles(h), lambda x: x <= BOUND))))
 
 
 def merged(a: Column, b: Column) -> Column:
     """The sketch of two documents taken together."""
-    bound = F.least(a["bound"], b["bound"])
-    hashes = F.sort_array(F.array_union(a["hashes"], b["hashes"]))
-    return let(bound, lambda top: F.struct(top.alias("bound"), F.filter(hashes, lambda x: x <= top).alias("hashes")))
+    return F.sort_array(F.array_union(a, b))
 
 
 def containment(a: Column, b: Column) -> Column:
     """The estimated share of the first sketch's shingles that the second document holds, 0 to 1.
 
-    Two documents without words contain each other. Where no hash of the first
-    lies below both bounds, there is no sign of likeness, and the result is 0.
+    Equal sketches contain each other, also two without hashes. Otherwise a
+    sketch without hashes shows no sign of likeness, and the result is 0.
     """
-    comparable = F.filter(a["hashes"], lambda x: x <= F.least(a["bound"], b["bound"]))
-    share = let(comparable, lambda own: F.size(F.array_intersect(own, b["hashes"])) / F.nullif(F.size(own), F.lit(0)))
-    return F.when(a["hashes"] == b["hashes"], F.lit(1.0)).otherwise(F.coalesce(share, F.lit(0.0)))
+    share = F.size(F.array_intersect(a, b)) / F.nullif(F.size(a), F.lit(0))
+    return F.when(a == b, F.lit(1.0)).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
 def written(s: Column) -> Column:
-    """A sketch as text: its bound and hashes as hexadecimal numbers."""
-    return F.concat_ws(" ", F.lower(F.hex(s["bound"])), F.transform(s["hashes"], lambda h: F.lower(F.hex(h))))
+    """A sketch as text: its hashes as hexadecimal numbers."""
+    return F.array_join(F.transform(s, lambda h: F.lower(F.hex(h))), " ")
 
 
 def beside_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -32,7 +32,7 @@ LEAST_COUNT = 3
 #: A form must be at least this many times as frequent as its variant.
 FORM_RATIO = 2
 #: Words are dealt out by their first characters, so nodes below this depth lie in one task.
-HEAD_CHARS = 3
+HEAD_CHARS = 4
 PARTITION_BITS = 33
 
 

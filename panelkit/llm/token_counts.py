@@ -92,3 +92,27 @@ def token_budget(spark, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     histogram = length_histogram(token_lengths(docs, tokenizer))
     return limits_table(materialize(histogram, "token-lengths"), USUAL_LIMITS)
+
+
+def context_limits(spark, folder: str, limits: Iterable[int] = tuple(2**n for n in range(9, 16))) -> DataFrame:
+    """For each context limit, how many documents fit it, and the tokens kept and lost if longer ones are cut.
+
+    Documents without a text do not count.
+    """
+    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").where("text IS NOT NULL")
+    histogram = length_histogram(token_lengths(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    return fitting(materialize(histogram, "token-lengths"), limits)
+
+
+def fitting(histogram: DataFrame, limits: Iterable[int]) -> DataFrame:
+    """``context_limit``, ``documents`` of at most that length, ``tokens`` kept and ``truncated_tokens``; a row for each limit."""
+    limits = sorted(set(limits))
+    table = limits_table(histogram, limits)
+    total = F.coalesce(histogram.agg(F.sum(F.col("n_docs") * F.col("n_tokens"))).scalar(), F.lit(0))
+    count = F.coalesce(histogram.agg(F.sum("n_docs")).scalar(), F.lit(0))
+    asked = histogram.sparkSession.createDataFrame([(n,) for n in limits], "n_tokens long")
+    kept = F.coalesce("tokens_if_cut", F.lit(0))
+    above = F.coalesce(F.col("docs_at_least") - F.col("n_docs"), F.lit(0))
+    return asked.join(table, "n_tokens", "left").select(
+        F.col("n_tokens").cast("int").alias("context_limit"), (count - above).alias("documents"), kept.alias("tokens"), (total - kept).alias("truncated_tokens")
+    )

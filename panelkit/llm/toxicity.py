@@ -6,6 +6,9 @@ and the word weights are fitted so that documents match their labels. The
 sentence scores then show where a document offends, although no sentence was
 ever labelled.
 
+A long text holds many sentences with a faint trait. Of those below the
+threshold only the strongest counts, so that length alone makes no text toxic.
+
 Some documents are labelled toxic without a telling word. One background
 probability for each document, whatever its length, accounts for them while
 fitting. It tells no document from another, so it is no part of a score, and
@@ -38,7 +41,7 @@ TRAINING_DOCS = 6_000
 #: Training documents that must hold a trait before it can have a weight, and by how many standard
 #: deviations those labelled toxic must exceed their usual share.
 MIN_TRAIT_DOCS = 5
-MIN_DEVIATIONS = 5.5
+MIN_DEVIATIONS = 6.5
 #: Lengths of the word beginnings that count as traits.
 STEM_CHARS = (4, 5, 6, 7)
 STEPS = 200
@@ -82,14 +85,16 @@ class ToxicityModel:
         return 1 - (1 + math.exp(BIAS)) / (1 + math.exp(BIAS + lift)) if lift > 0 else 0.0
 
     def of_document(self, text: str | None) -> tuple[float, list[tuple[int, float, str]]]:
-        """The noisy-or of all sentences, and those at or above the threshold with their numbers."""
-        clean, found = 1.0, []
+        """The noisy-or of the offending sentences and the strongest other one; and the former with their numbers."""
+        clean, faint, found = 1.0, 0.0, []
         for i, sentence in enumerate(sentences(text)):
             score = self.of_sentence(sentence)
-            clean *= 1 - score
             if score >= THRESHOLD:
+                clean *= 1 - score
                 found.append((i, score, sentence.strip()))
-        return 1 - clean, found
+            else:
+                faint = max(faint, score)
+        return 1 - clean * (1 - faint), found
 
 
 def _telling(number: dict[str, int], docs: Counter, toxic_docs: Counter, share: float) -> list[str]:
@@ -155,7 +160,8 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on ``labels`` (``doc_id``, ``toxic``), at most ``TRAINING_DOCS`` of them, chosen by hash."""
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
     chosen = F.broadcast(chosen.select("doc_id", "toxic"))  # two numbers for each training document
-    rows = docs.join(chosen, docs[id_col] == chosen["doc_id"]).select(docs[text_col].alias("text"), "toxic").collect()
+    texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))  # the documents may have labels too
+    rows = texts.join(chosen, "doc_id").select("text", "toxic").collect()
     return fit(sorted(((r["text"], r["toxic"]) for r in rows), key=lambda r: (r[0] or "", r[1])))
 
 
@@ -190,7 +196,10 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 
 
 def keep_civil(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
+    """The documents that score below the threshold, with all their columns.
+
+    NULL and empty texts have no sentence and are kept. Repeated rows are judged alike.
+    """
     at = docs.columns.index(text_col)
 
     def civil(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,7 @@ from panelkit.runtime import materialize
 RAW = "script|style|textarea|title|noscript|iframe|template"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[!?/][^>]*+>""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?/][^>]*+>|<[a-zA-Z/!?][^>]*+\Z""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -68,6 +68,8 @@ PART_WORDS = frozenset(
     "unit widget widgets wrap wrapper".split()
 )
 ARTICLE = ("article", "main")
+#: Elements that head a part of an article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption summary".split())
 #: Elements that lay out a page. Only they can hold the article.
 LAYOUT = frozenset(["div", "section", "td", "header", *ARTICLE])
 #: How much more text counts that the page itself marks as an article.
@@ -83,6 +85,12 @@ LONGEST_UNIT = 6
 GROUP = 64
 
 
+class Heading(str):
+    """The text of a heading, which articles may share without it being part of the template."""
+
+    __slots__ = ()
+
+
 class Container(str):
     """An element's name with the names of its class, id and role, and whether it is set aside."""
 
@@ -160,15 +168,16 @@ def _is_aside(container: str, holds_most: bool) -> bool:
 def text_blocks(page: str | None) -> list[tuple[str, str]]:
     """The layout containers and the text of each block outside of asides."""
     blocks: list[tuple[str, str]] = []
-    place, pieces = "", []
+    place, pieces, kind_of_text = "", [], str
     for kind, value, path in [*walk(page or ""), ("break", "", ())]:
         if kind == "text" and not any(p.aside for p in path):
             if not pieces:
                 place = "/".join(p for p in path if p.split(".")[0] in LAYOUT)
+                kind_of_text = Heading if any(p.split(".")[0] in HEADINGS for p in path) else str
             pieces.append(html.unescape(value))
         elif kind == "break" and pieces:
             if text := " ".join("".join(pieces).split()):
-                blocks.append((place, text))
+                blocks.append((place, kind_of_text(text)))
             pieces = []
     return blocks
 
@@ -287,6 +296,17 @@ def _own_article(blocks: list[tuple[str, str]]) -> str | None:
     return None
 
 
+def without_repeated(texts: list[str], repeated: Collection[int]) -> list[str]:
+    """The texts that the template does not repeat, with the headings of what is left."""
+    kept: list[str] = []
+    heads_text = False
+    for text in reversed(texts):
+        heads_text = text_key(text) not in repeated or (heads_text and isinstance(text, Heading))
+        if heads_text:
+            kept.append(text)
+    return kept[::-1]
+
+
 def main_text(
     page: str | None, main: str | None, repeated: Collection[int] = frozenset(), names: Collection[str] | None = None
 ) -> str:
@@ -306,7 +326,7 @@ def main_text(
     texts = [text for at, text in blocks if main and f"{shared_place(at, names)}/".startswith(f"{main}/")]
     texts = texts or inside(_own_article(blocks))
     if repeated:
-        varying = [text for text in texts if text_key(text) not in repeated]
+        varying = without_repeated(texts, repeated)
         if 2 * sum(map(len, varying)) >= sum(map(len, texts)):
             texts = varying
     return " ".join(texts)

@@ -48,5 +48,14 @@ def test_order_of_rules_does_not_change_the_verdict(make_docs, odd_texts):
     assert sorted(verdicts[0]) == sorted(verdicts[1])
 
 
+def test_cost_of_a_rule_is_its_own(make_docs):
+    texts = [" ".join(f"w{i * k % 997}" for k in range(900)) for i in range(1, 600)]
+    rules = [q.Rule("nothing", lambda d: d.n_words < 0), q.BASE_RULES[1], q.Rule("all", lambda d: d.n_words > 0)]
+    found = q.rejections_and_seconds(make_docs(texts), rules)
+    assert found["nothing"][0] == 0 and found["all"][0] > 500
+    assert found["nothing"][1] < found["repeated_passages"][1] / 3
+    assert [r.name for r in q.by_rejection_per_cost(make_docs(texts), rules)][0] == "all"
+
+
 def test_empty_table(make_docs):
     assert q.measure(make_docs(["a"]).limit(0)).count() == 0

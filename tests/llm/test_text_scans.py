@@ -1,5 +1,8 @@
 import hashlib
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from panelkit.llm import licenses, sketches, toxicity, wrappers
 
@@ -20,6 +23,36 @@ def test_edited_copies_and_sketches(make_docs, odd_texts):
     assert sketches.compare_with_edits(make_docs(["a"]).limit(0)).count() == 0
 
 
+def plain_sketch(spark, texts):
+    """The hashes below the bound, of shingles made in Python; only the hash function is Spark's."""
+    cut = [[c.lower() if "A" <= c <= "Z" else c for c in t or ""] for t in texts]
+    words = [re.findall(r"[^\x20\x09-\x0D]+", "".join(t)) for t in cut]
+    shingles = [[w[i : i + 5] for i in range(max(1, len(w) - 4))] if w else [] for w in words]
+    rows = [(i, s) for i, doc in enumerate(shingles) for s in doc]
+    hashed = spark.createDataFrame(rows, "doc int, words array<string>").selectExpr(
+        "doc", "shiftrightunsigned(xxhash64(transform(words, w -> xxhash64(w))), 1) AS of_list",
+        "size(words) AS n", "shiftrightunsigned(xxhash64(xxhash64(words[0]), xxhash64(get(words, 1)), xxhash64(get(words, 2)), xxhash64(get(words, 3)), xxhash64(get(words, 4))), 1) AS of_five",
+    )
+    out = [set() for _ in texts]
+    for r in hashed.collect():
+        out[r["doc"]].add(r["of_five"] if r["n"] == 5 else r["of_list"])
+    return out
+
+
+def test_sketches_keep_the_same_fraction_of_every_document(spark, make_docs, odd_texts):
+    long_text = " ".join(f"w{i}" for i in range(8000))
+    texts = [*odd_texts, long_text, " ".join(f"w{i}" for i in range(2000, 9000)), "five words make one shingle"]
+    rows = make_docs(texts).select("doc_id", sketches.sketch(F.col("text")).alias("s")).collect()
+    kept, every = {r["doc_id"]: r["s"] for r in rows}, plain_sketch(spark, texts)
+    for i in range(len(texts)):
+        assert kept[i] == sorted(h for h in every[i] if h <= sketches.BOUND), repr(texts[i])[:80]
+    assert abs(len(kept[len(texts) - 3]) / len(every[-3]) - 0.25) < 0.03
+    a, b = len(texts) - 3, len(texts) - 2
+    pair = spark.createDataFrame([(kept[a], kept[b])], "a array<long>, b array<long>")
+    estimate = pair.select(sketches.containment(pair["a"], pair["b"])).first()[0]
+    assert abs(estimate - len(every[a] & every[b]) / len(every[a])) < 0.05
+
+
 def test_sketches_merge_and_compare_unequal_documents(spark):
     words = [f"w{i}" for i in range(6000)]
     row = spark.createDataFrame([(" ".join(words), " ".join(words[1000:2500]), " ".join(words[:3002]), " ".join(words[2998:]))])
@@ -64,6 +97,20 @@ def test_license_names_match_a_plain_search(make_docs, odd_texts):
     assert last["labels"] == "mit" and last["base_labels"] == "" and 0.8 <= last["score"] < 1
 
 
+def test_only_words_in_order_make_a_notice(make_docs):
+    notice = next(t for t in licenses.NOTICES if t.startswith("redistribution and")).split()
+    backwards = " x ".join(" ".join(notice[i : i + 2]) for i in reversed(range(len(notice) - 1)))
+    scrambled = " ".join(w for i in reversed(range(0, len(notice) - 1)) for w in notice[i : i + 2])
+    stretched = " ".join(f"{w} filler" if i % 2 else w for i, w in enumerate(notice))
+    texts = [
+        " ".join(notice), backwards, scrambled, stretched, "Mozilla Public Licence 2.0", "BSD 3-Clause License",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+    ]
+    got = {r["doc_id"]: r["labels"] for r in licenses.summary(licenses.scan(make_docs(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == ["bsd", "", "", "", "mpl", "bsd", "mit"]
+
+
 # The words and labels below are made up for the test.
 def labelled(n):
     for i in range(n):
@@ -83,6 +130,13 @@ def test_toxic_sentences_are_learnt_from_document_labels(make_docs):
     assert sorted(r["doc_id"] for r in toxicity.keep_civil(make_docs(texts), model).collect()) == [1, 2, 3]
 
 
+def test_documents_may_have_labels_of_their_own(spark, make_docs):
+    examples = list(labelled(60))
+    docs = make_docs([t for t, _ in examples]).withColumn("toxic", F.lit("other"))
+    labels = spark.createDataFrame([(i, n) for i, (_, n) in enumerate(examples)], "doc_id long, toxic int")
+    assert toxicity.fit_on(docs, labels).weights == toxicity.fit(sorted(examples)).weights
+
+
 def test_length_alone_is_not_toxic():
     unexplained = [("All was well.", 1)] * 15  # labelled toxic without a telling word
     model = toxicity.fit([*labelled(300), *unexplained])
@@ -91,6 +145,17 @@ def test_length_alone_is_not_toxic():
     assert model.of_document(clean + "A nasty blorp9 came.")[0] > 0.5
 
 
+def test_clean_documents_stay_clean_when_joined(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id")
+    examples = [(r["text"], r["toxic"]) for r in rows.where("toxic IS NOT NULL").collect()]
+    model = toxicity.fit(examples)
+    clean = [t for t, label in examples if not label and model.of_document(t)[0] < 0.3]
+    assert len(clean) > 0.9 * sum(1 - label for _, label in examples)
+    joined = "\n".join(clean)
+    joined = "\n".join([joined] * (1 + 50_000 // len(toxicity.sentences(joined))))
+    assert len(toxicity.sentences(joined)) >= 50_000 and model.of_document(joined)[0] < 0.3
+
+
 def test_model_without_examples_scores_low():
     assert toxicity.fit([]).of_document("any text")[0] < 0.3
 
@@ -162,6 +227,24 @@ def test_hosts_decide_what_is_article_and_what_repeats(spark):
     assert got == {i: f"{text} {text} again" for i, text in enumerate(texts)}
 
 
+def test_page_cut_inside_a_tag_is_read_at_once():
+    page = "<p>Text</p>" + "<a " + "b=\"c\" d='e' " * 5000 + "f=\"" + "g" * 1_000_000
+    began = time.perf_counter()
+    assert wrappers.main_text(page, None) == "Text"
+    assert time.perf_counter() - began < 1
+
+
+def test_shared_headings_stay_and_repeated_notices_go(spark):
+    """Recipes with the same headings and the same appeal, which has a heading of its own."""
+    rows = [
+        (i, f"https://food.example/{i}", f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><p>Rice and {i} eggs</p><h2>Method</h2>"
+         f"<p>Cook the rice for {i} minutes</p><div><h3>Like it?</h3><p>Read us daily</p></div></article>")
+        for i in range(8)
+    ]
+    got = {r["page_id"]: r["text"] for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Dish {i} Ingredients Rice and {i} eggs Method Cook the rice for {i} minutes" for i in range(8)}
+
+
 def test_outlines_align_into_one_wrapper():
     pages = [PAGE.format("<p>a</p>" * n) for n in (1, 2, 5)] + [PAGE.format("<p>a</p><blockquote>q</blockquote><p>b</p>")]
     wrapper = wrappers.align([wrappers.outline(p) for p in pages])

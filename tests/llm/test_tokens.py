@@ -26,6 +26,12 @@ def test_encoder_matches_the_library(vocabulary):
         assert ids(encoder.encode(text)) == encoder.library.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_encoded(vocabulary):
+    encoder = bpe.ByteBpe(vocabulary("byte_bpe_50k.json"))
+    for text in ("a" + " " * 5_000_000 + "b", "\n" * 5_000_000, "x \t\n" * 50_000 + " \n" * 10_000):
+        assert ids(encoder.encode(text)) == encoder.library.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_give_back_every_document(make_docs, vocabulary, odd_texts, expected):
     rows = packing.pack(make_docs(odd_texts), vocabulary("byte_bpe_50k.json"), longest=64).collect()
     for i, want in enumerate(expected):
@@ -95,3 +101,10 @@ def test_any_context_limit_has_an_answer(spark):
     assert rows[2048] == (0, 4, 18_000, 20 + 4 * 2048, 2 / 6)
     assert rows[5000] == (3, 3, 15_000, 18_020, 1) and rows[8192] == (0, 0, 0, 18_020, 1)
     assert token_counts.limits_table(histogram.limit(0), [2048]).count() == 0
+
+
+def test_documents_and_tokens_within_each_limit(spark):
+    histogram = spark.createDataFrame([(0, 4), (512, 2), (600, 1)], "n_tokens long, n_docs long")
+    got = sorted(map(tuple, token_counts.fitting(histogram, [512, 1024, 100]).collect()))
+    assert got == [(100, 4, 300, 1324), (512, 6, 1536, 88), (1024, 7, 1624, 0)]
+    assert sorted(map(tuple, token_counts.fitting(histogram.limit(0), [512, 100]).collect())) == [(100, 0, 0, 0), (512, 0, 0, 0)]

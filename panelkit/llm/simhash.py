@@ -1,19 +1,20 @@
 """Near-duplicate groups by SimHash, with an exact search over tiles of fingerprints.
 
 Each document gets 64 bits by majority vote of its shingle hashes. Fingerprints
-are compared as whole tiles, with numpy's exclusive-or and bit counts. Two
-fingerprints within a radius have population counts within it too, so tiles are
-cut by population count and most pairs of tiles are never compared.
-
-Equal fingerprints are merged before the search. A pair of tiles returns a tree
-for each group it finds, not the group's pairs. The number of comparisons still
-grows with the square of the number of different fingerprints.
+are compared as whole tiles, with numpy's exclusive-or and bit counts. A tile
+holds fingerprints with the same population count in each quarter of their bits.
+Two fingerprints within a radius differ by no more than it in these four counts
+together, so most pairs of tiles, about nine in ten, are never compared.
+
+Equal fingerprints are merged before the search. A tile returns a tree for each
+group it finds, not the group's pairs. The number of comparisons still grows
+with the square of the number of different fingerprints.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ RADIUS = 4
 SEED = 42
 #: Fingerprints in a tile (a quarter of a megabyte).
 TILE = 1 << 15
+QUARTERS = 4
+#: Base of the number that holds the four counts, so that near counts have near numbers.
+COUNT_BASE = 64
 #: Comparisons made at once, to stay within a core's cache.
 AT_ONCE = 1 << 18
 #: Shingle hashes whose bits are unpacked at once.
@@ -75,38 +79,52 @@ def with_fingerprints(docs: DataFrame, column: str, width: int = SHINGLE_WORDS,
     return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(column, T.LongType())]))
 
 
+def near_counts(radius: int) -> list[int]:
+    """Differences between the counts of two tiles that may hold fingerprints within ``radius``, one for each pair."""
+    steps = [d for d in product(range(-radius, radius + 1), repeat=QUARTERS) if sum(map(abs, d)) <= radius]
+    return sorted({abs(sum(n * COUNT_BASE**i for i, n in enumerate(d))) for d in steps})
+
+
 def links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Trees that connect all fingerprints linked at ``radius`` or fewer differing bits.
 
     ``prints`` has one column of different 64-bit numbers.
     """
-    ones = prints.select(F.col(prints.columns[0]).alias("print")).withColumn("ones", F.bit_count("print"))
-    parts = {r["ones"]: math.ceil(r["n"] / TILE) for r in ones.groupBy("ones").agg(F.count("*").alias("n")).collect()}
-    near = [(p, q, parts[q]) for p in parts for q in parts if abs(p - q) <= radius]
-    spark = prints.sparkSession
-    cuts = F.broadcast(spark.createDataFrame(list(parts.items()), "ones int, parts int"))  # one row for each of 65 counts
-    near = F.broadcast(spark.createDataFrame(near, "ones int, other int, others int"))
+    bits = 64 // QUARTERS
+    counts = [
+        F.bit_count(F.shiftrightunsigned("print", bits * i).bitwiseAND(F.lit((1 << bits) - 1))) * COUNT_BASE**i for i in range(QUARTERS)
+    ]
+    marked = prints.select(F.col(prints.columns[0]).alias("print")).withColumn("counts", sum(counts[1:], counts[0]))
+    # At most 17 to the power of 4 rows, as a quarter has 0 to 16 ones.
+    cuts = materialize(marked.groupBy("counts").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts")), "tile-cuts")
     tiles = (
-        ones.join(cuts, "ones")
-        .withColumn("part", F.pmod(F.xxhash64("print"), "parts").cast("int"))
-        .groupBy("ones", "part")
+        marked.join(F.broadcast(cuts), "counts")
+        .groupBy("counts", F.pmod(F.xxhash64("print"), "parts").cast("int").alias("part"))
         .agg(F.collect_list("print").alias("prints"))
     )
-    partners = tiles.join(near, "ones").withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
-    one, two = (F.struct(F.col(n).alias("ones"), F.col(i).alias("part")) for n, i in (("ones", "part"), ("other", "other_part")))
-    both = (
-        partners.select(F.least(one, two).alias("first"), F.greatest(one, two).alias("second"), "prints")
-        .groupBy("first", "second")  # one tile where it meets itself, else two
-        .agg(F.collect_list("prints").alias("tiles"))
+    same = F.col("step") == 0
+    others = F.when(same, F.col("part")).otherwise(F.col("parts") - 1)
+    meetings = (
+        tiles.withColumn("step", F.explode(F.lit(near_counts(radius))))
+        .withColumn("at", F.col("counts") - F.col("step"))
+        .join(F.broadcast(cuts.withColumnRenamed("counts", "at")), "at")
+        .withColumn("at_part", F.explode(F.sequence(F.lit(0), others)))
+        .groupBy("at", "at_part")
+        .agg(F.collect_list(F.struct((same & (F.col("part") == F.col("at_part"))).alias("own"), "prints")).alias("tiles"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for two in batch.column(0):
-                node, root = tile_links([np.asarray(t.values, dtype=np.int64) for t in two], radius)
-                yield pa.record_batch([pa.array(node), pa.array(root)], names=["a", "b"])
-
-    return both.select("tiles").mapInArrow(compare, "a long, b long")
+            for tiles in batch.column(0):
+                own = [t.as_py() for t in tiles.values.field("own")].index(True)
+                each = [np.asarray(t.values, dtype=np.int64) for t in tiles.values.field("prints")]
+                mine = each.pop(own)
+                near = np.concatenate(each) if each else np.empty(0, np.int64)
+                for pair in ([mine], *([mine, near[i : i + TILE]] for i in range(0, len(near), TILE))):
+                    node, root = tile_links(pair, radius)
+                    yield pa.record_batch([pa.array(node), pa.array(root)], names=["a", "b"])
+
+    return meetings.select("tiles").mapInArrow(compare, "a long, b long")
 
 
 def tile_links(tiles: list[np.ndarray], radius: int) -> tuple[np.ndarray, np.ndarray]:

@@ -159,7 +159,8 @@ def rejections_and_seconds(docs: DataFrame, rules: Sequence[Rule], text_col: str
     text = text_or_empty(docs[text_col])
     share = min(1.0, max(1 / SAMPLE_SPREAD, 2 * SAMPLE_ROWS / max(1, docs.count())))
     chosen = docs.select(text.alias("text")).sample(share, seed=1).where(F.length("text") <= SAMPLE_TEXT_CHARS)
-    sample = materialize(chosen.limit(SAMPLE_ROWS).coalesce(1), "rule-sample")
+    rows = chosen.limit(SAMPLE_ROWS).collect()  # reads no more partitions than it needs
+    sample = materialize(docs.sparkSession.createDataFrame(rows, "text string").coalesce(1), "rule-sample")
 
     def timed(rejects: Callable[[Document], Column]) -> tuple[int, float]:
         def rejected() -> int:  # a new query each time: Spark would reuse the stages of an old one

@@ -4,15 +4,11 @@ from panelkit import presets
 from panelkit.operators import shaping
 
 
-def test_drop_removes_two_columns_only(spark):
-    df = spark.createDataFrame(
-        [(1, 2, 3, 4, "BR"), (5, 6, 7, 8, "BR"), (9, 10, 11, 12, "BR")],
-        "Recuperadosnovos int, emAcompanhamentoNovos int, Casosnovos int, emAcompanhamento int, Country string",
-    )
-    out = shaping.drop_columns(df)
-    assert out.columns == ["Casosnovos", "emAcompanhamento", "Country"]
-    assert len(out.columns) == len(df.columns) - 2
-    assert out.count() == 3
+def test_unused_export_columns_go_and_the_rest_keep_their_order(spark):
+    export = spark.createDataFrame([], presets.EXPORT_SCHEMA)
+    left = shaping.drop_columns(export).columns
+    assert len(left) == 15
+    assert left == [name for name in export.columns if name not in presets.UNUSED_COLUMNS]
 
 
 def test_drop_ignores_case_and_snake_spelling(spark):

@@ -8,6 +8,8 @@ merging with it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +66,15 @@ def import_catalog(
 
     Returns one row per imported table (schema_name, table_name, row_count,
     column_count) read back from the catalog. ``location_root``, if given,
-    places newly created namespaces under that shared folder.
+    places newly created namespaces under that shared folder. Folder names that
+    the catalog cannot take (letters, digits and underscores only) raise
+    ``ValueError`` before any table is written.
     """
     imported = []
-    for schema, table in find_datasets(spark, root):
+    found = find_datasets(spark, root)
+    if bad := sorted({name for pair in found for name in pair if not re.fullmatch("[A-Za-z0-9_]+", name)}):
+        raise ValueError(f"{len(bad)} folder name(s) cannot name a schema or table, e.g. {bad[:20]}")
+    for schema, table in found:
         df = spark.read.parquet(fs.join(root, schema, table))
         loc = fs.join(location_root, f"{schema}.db") if location_root else None
         replace_catalog_table(spark, df, f"{schema}.{table}", namespace_location=loc)

@@ -281,6 +281,14 @@ def test_catalog_import_replaces_schemas(spark, scratch):
     assert spark.table("geo.region").count() == 4
 
 
+def test_catalog_import_checks_all_names_before_it_writes(spark, scratch):
+    for table in ("good", "not-good", "z.z"):
+        _frame(spark, 1).write.parquet(os.path.join(scratch, "checked_ns", table))
+    with pytest.raises(ValueError, match="2 folder name"):
+        catalog.import_catalog(spark, scratch)
+    assert not spark.catalog.databaseExists("checked_ns")
+
+
 def test_replace_catalog_table_creates_namespace(spark):
     catalog.replace_catalog_table(spark, _frame(spark, 3, extra=True).select("k"), "fresh_ns.t")
     catalog.replace_catalog_table(spark, _frame(spark, 2, extra=True), "fresh_ns.t")

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.keys import broadcast_row_limit, conf_int, join_on_keys
-from panelkit.runtime import materialize
+from panelkit.runtime import checkpoint_root, materialize
 
 _POS = "__pos"
 _BLK = "__blk"
@@ -274,7 +274,11 @@ def hot_series(counts: DataFrame, keys: Sequence[str], rows_col: str, threshold:
     it) and broadcast to split rows between the two strategies; when it does
     not, ``ALL_HOT`` tells the caller to take the blocked strategy for every
     series, which handles any number of long series exactly.
+
+    Long series need the shared checkpoint folder. It is asked for at every
+    size, so that a job does not begin to fail on the day a series grows long.
     """
+    checkpoint_root(counts.sparkSession)
     if found == 0:
         return None
     if found > broadcast_row_limit(counts.sparkSession):

@@ -85,14 +85,12 @@ def _asc(cols: Sequence[str]) -> list[Column]:
 def sorted_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Global ascending sort on the keys, NULLs first.
 
-    Rows tied on the keys may come in any order, so the remaining columns and
-    finally a row id are added as tie-breakers: the range partitioner can then
-    split a hot key, even a group of identical rows, over many tasks instead of
-    sending all its rows to one.
+    Rows tied on the keys may come in any order, so a row id is added as
+    tie-breaker: the range partitioner can then split a hot key, even a group of
+    identical rows, over many tasks instead of sending all its rows to one.
     """
-    rest = [c for c in df.columns if c not in keys]
     with_id = df.withColumn("__rid", F.monotonically_increasing_id())
-    return with_id.orderBy(*_asc(list(keys) + rest), F.col("__rid")).drop("__rid")
+    return with_id.orderBy(*_asc(keys), F.col("__rid")).drop("__rid")
 
 
 def preview_rows(df: DataFrame, n: int = 20, first: Sequence[str] = ()) -> DataFrame:

@@ -25,7 +25,7 @@ from panelkit.operators import localities, reports, shaping
 from panelkit.operators.outliers import zscore_filter_global
 from panelkit.operators.sequence import smooth, tie_break_order
 from panelkit.operators.smoothing import smooth_series
-from panelkit.runtime import materialize
+from panelkit.runtime import materialize, scratch_removed
 from panelkit.sources import fs
 from panelkit.sources.landing import parse_landing, readable, rejected
 from panelkit.sources.tables import append_once, check_schema, read_table, table_exists, write_table
@@ -86,6 +86,7 @@ def record_rejects(parsed: DataFrame, bronze_path: str, fmt: str = "parquet", fo
         write_table(rejected(parsed), path, "overwrite", fmt)
 
 
+@scratch_removed()
 def bronze_job(
     spark: SparkSession,
     landing_path: str,
@@ -113,6 +114,7 @@ def bronze_job(
     return bronze_path
 
 
+@scratch_removed()
 def silver_job(spark: SparkSession, bronze_path: str, silver_path: str, fmt: str = "parquet") -> str:
     """Rebuild silver in full from bronze, whether a batch or the stream filled it."""
     bronze = read_table(spark, bronze_path, fmt).drop("batch_id")  # the stream's folder name, not a column of the panel
@@ -194,6 +196,7 @@ def delivery_rebuild(
     return read_region_totals(spark, gold_path, fmt)
 
 
+@scratch_removed()
 def merge_delivery(spark: SparkSession, delivery: DataFrame, bronze_path: str, fmt: str = "parquet") -> str:
     """Replace bronze with its rows merged with a delivery that restates some days.
 

@@ -5,8 +5,9 @@ of an executor, are written as Parquet tables into the folder the cluster names
 in ``spark.checkpoint.dir``, which cuts their lineage. Jobs that need scratch
 tables (a landing folder, a bronze table built for a run) put them under the
 same shared folder. Only when the session names no such folder (local runs and
-tests) is a local one created. Scratch tables are not deleted by the library;
-the checkpoint folder's retention is the cluster's.
+tests) is a local one created. Jobs that store their result remove such
+intermediate tables when they end (``scratch_removed``). Functions that return
+a DataFrame may still read theirs, so these stay until the folder is cleared.
 """
 
 from __future__ import annotations
@@ -14,12 +15,18 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.sources import fs
+
 log = logging.getLogger(__name__)
 
 _local_fallback: dict[int, str] = {}
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,10 +63,29 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     must stay fixed across passes.
     """
     path = scratch_path(df.sparkSession, label)
+    written = _written.get()
+    if written is not None:
+        written.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def scratch_removed() -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block, or decorated function, when it ends.
+
+    Nothing that reads such a table may be used afterwards.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for spark, path in written:
+            fs.remove_folder(spark, path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder, for job scratch tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,7 +1,7 @@
 """Small file-system helpers over the cluster's Hadoop file system.
 
 They work on any path the session can read (local, HDFS, object stores), and
-only touch metadata: listing folders, testing for a path, moving files.
+only touch metadata: listing folders, testing for a path, moving and removing files.
 """
 
 from __future__ import annotations
@@ -38,6 +38,12 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its files. Only for folders that the running job made itself."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def move_files(spark: SparkSession, source: str, target: str) -> int:
     """Move the visible files of a folder into another one of the same store; return how many."""
     fs, p = _fs_and_path(spark, source)

@@ -8,6 +8,7 @@ from panelkit import presets
 from panelkit.operators import reports, shaping
 from panelkit.operators.smoothing import smooth_series
 from panelkit.plans import layers
+from panelkit.runtime import checkpoint_root, materialize
 from panelkit.sources import tables
 from tests.helpers import multiset, rows
 
@@ -114,3 +115,17 @@ def test_command_line_runs_the_layers(spark, bronze, scratch):
     main(["silver", "--bronze", bronze, "--silver", silver], spark=spark)
     main(["gold", "--silver", silver, "--gold", gold], spark=spark)
     assert [r.regiao for r in layers.read_region_totals(spark, gold).collect()] == ["Sudeste", "Sul"]
+
+
+def test_jobs_remove_their_intermediate_tables(spark, bronze, scratch):
+    """Every series counts as long here, so silver takes the path that writes its positions."""
+    materialize(spark.range(3), "kept")
+    before = set(os.listdir(checkpoint_root(spark)))
+    spark.conf.set("spark.panelkit.hotSeriesRows", "3")
+    try:
+        silver = layers.silver_job(spark, bronze, os.path.join(scratch, "long-silver"))
+    finally:
+        spark.conf.unset("spark.panelkit.hotSeriesRows")
+    assert set(os.listdir(checkpoint_root(spark))) == before
+    short = layers.silver_job(spark, bronze, os.path.join(scratch, "short-silver"))
+    assert spark.read.parquet(silver).count() == spark.read.parquet(short).count() > 0

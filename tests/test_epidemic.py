@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from panelkit.operators import hierarchy, level_shifts, localities, outbreaks
-from panelkit.operators.name_codes import code_by_name, folded
+from panelkit.operators.name_codes import candidates, code_by_name, folded
 from panelkit.operators.nowcast import nowcast
 from panelkit.operators.reproduction import reproduction_number
 from panelkit.plans import queries as q
@@ -185,3 +185,14 @@ def test_names_find_their_code_despite_errors(spark):
         least = min(errors, default=9)
         codes = errors.get(least, set())
         assert got[state, name] == ((min(codes) if len(codes) == 1 else None, least) if least <= 2 else (None, None)), (state, name)
+
+
+def test_common_beginnings_and_endings_do_not_bring_names_together(spark):
+    rng = random.Random(2)
+    names = ["santa " + "".join(rng.choices("abcdefghij", k=8)) + " do norte" for _ in range(300)]
+    long = "vila " + "".join(rng.choices("abcdefghij", k=97))
+    known = spark.createDataFrame([("S", n) for n in [*names, long, long[:20]]], "estado string, known string")
+    asked = [n[:2] + n[3:] for n in names] + [long[1:60] + long[61:], long + "xy", long[:19]]
+    pairs = candidates(spark.createDataFrame([("S", n) for n in asked], "estado string, name string"), known).collect()
+    found = {(r.name, r.known) for r in pairs}
+    assert found >= set(zip(asked, [*names, long, long, long[:20]], strict=False)) and len(pairs) < 2 * len(names)

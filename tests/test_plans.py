@@ -1,9 +1,15 @@
 """Physical plan shape: one shuffle of the rows for smoothing, pruned scans, no Python rows."""
 
+import datetime as dt
 import io
+import re
 from contextlib import redirect_stdout
 
+import pytest
+
+from panelkit.operators import keys
 from panelkit.plans import queries as q
+from panelkit.presets import PANEL_NAMES, PANEL_SCHEMA
 
 
 def _plan(df):
@@ -61,3 +67,27 @@ def test_whole_input_series_moves_its_rows_once_in_even_blocks(spark, data_dir):
         for name, value in saved.items():
             spark.conf.set(name, value)
     assert len(sizes) == 12 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+@pytest.fixture(scope="module")
+def small_panel(spark, tmp_path_factory):
+    """200 made-up reports of 10 municipalities, once as the panel and once as a delivery."""
+    known = {"regiao": "R", "estado": "S", "coduf": 1, "populacao_tcu_2019": 9}
+    rows = [
+        known | {"municipio": f"m{i % 10}", "codmun": i % 10, "data": dt.date(2020, 3, 1) + dt.timedelta(days=i // 10), "casos_novos": i % 7}
+        for i in range(200)
+    ]
+    folder = str(tmp_path_factory.mktemp("panel"))
+    df = spark.createDataFrame([tuple(r.get(c) for c in PANEL_NAMES) for r in rows], PANEL_SCHEMA)
+    for name in ("case_reports", "report_revisions"):
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("query", [
+    "missing_days",
+])
+def test_tasks_take_a_fixed_number_of_rows_however_small_these_are(spark, small_panel, monkeypatch, query):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 10)
+    plan = _plan(getattr(q, query)(spark, small_panel))
+    assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, (21|41)\), REPARTITION_BY_NUM", plan)

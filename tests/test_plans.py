@@ -6,8 +6,9 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelkit.operators import keys
+from panelkit.operators import keys, localities
 from panelkit.plans import queries as q
 from panelkit.presets import PANEL_NAMES, PANEL_SCHEMA
 
@@ -91,3 +92,11 @@ def test_tasks_take_a_fixed_number_of_rows_however_small_these_are(spark, small_
     monkeypatch.setattr(keys, "ROWS_PER_TASK", 10)
     plan = _plan(getattr(q, query)(spark, small_panel))
     assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, (21|41)\), REPARTITION_BY_NUM", plan)
+
+
+def test_latest_figures_are_found_without_sorting_the_rows(spark, small_panel):
+    df = q.case_reports(spark, small_panel)
+    assert "SortAggregate" not in _plan(localities.indicators(df))
+    rows = df.where("codmun = 1").withColumn("casos_acumulados", -F.col("casos_novos")).withColumn("obitos_acumulados", F.lit(2**31 - 1))
+    found = localities.indicators(rows.union(rows.withColumn("casos_acumulados", F.lit(-9)))).first()
+    assert (found.casos, found.obitos) == (-(191 % 7), 2**31 - 1)

@@ -52,7 +52,9 @@ def zscore_with_stats(
     broadcast_stats: bool = True,
 ) -> DataFrame:
     """Attach per-series statistics by a NULL-safe key join and keep |z| < limit."""
-    joined = join_on_keys(df, stats.select(*keys, "_mean", "_std"), keys, "inner", broadcast_stats)
+    small = stats.select(*keys, "_mean", "_std")
+    # A series has one row of statistics: looking it up in a hash table saves sorting the rows.
+    joined = join_on_keys(df, small if broadcast_stats else small.hint("shuffle_hash"), keys, "inner", broadcast_stats)
     scored = joined.withColumn(out, _score(value, F.col("_mean"), F.col("_std")))
     return scored.where(F.abs(F.col(out)) < limit).drop("_mean", "_std")
 

@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.operators import keys, localities
+from panelkit.operators import keys, localities, outliers
 from panelkit.plans import queries as q
 from panelkit.presets import PANEL_NAMES, PANEL_SCHEMA
 
@@ -95,6 +95,15 @@ def test_tasks_take_a_fixed_number_of_rows_however_small_these_are(spark, small_
     assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, (21|41)\), REPARTITION_BY_NUM", plan)
 
 
+def test_rows_are_not_sorted_to_look_up_statistics(spark, small_panel):
+    spark.conf.set("spark.panelkit.broadcastRows", "0")  # as for more series than can be sent to every task
+    try:
+        plan = _plan(outliers.zscore_filter(q.case_reports(spark, small_panel)))
+    finally:
+        spark.conf.unset("spark.panelkit.broadcastRows")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_latest_figures_are_found_without_sorting_the_rows(spark, small_panel):
     df = q.case_reports(spark, small_panel)
     assert "SortAggregate" not in _plan(localities.indicators(df))

@@ -105,6 +105,15 @@ def test_rows_are_not_sorted_to_look_up_statistics(spark, small_panel):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_rows_are_not_sorted_to_look_up_names(spark, small_panel):
+    spark.conf.set("spark.panelkit.broadcastRows", "0")  # as for more municipalities than can be sent to every task
+    try:
+        plan = _plan(localities.unify_names(q.case_reports(spark, small_panel)))
+    finally:
+        spark.conf.unset("spark.panelkit.broadcastRows")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_latest_figures_are_found_without_sorting_the_rows(spark, small_panel):
     df = q.case_reports(spark, small_panel)
     assert "SortAggregate" not in _plan(localities.indicators(df))

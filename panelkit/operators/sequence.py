@@ -36,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.keys import broadcast_row_limit, conf_int, join_on_keys
+from panelkit.operators.keys import broadcast_row_limit, by_series, conf_int, join_on_keys
 from panelkit.runtime import checkpoint_root, materialize
 
 _POS = "__pos"
@@ -250,8 +250,8 @@ def smooth(
     )
 
 
-def count_series(counts: DataFrame, rows_col: str, threshold: int) -> tuple[int, int]:
-    """(number of series, number of series above ``threshold`` rows), in one small job.
+def count_series(counts: DataFrame, rows_col: str, threshold: int) -> tuple[int, int, int]:
+    """(number of series, number of series above ``threshold`` rows, number of rows), in one small job.
 
     ``counts`` is a per-series table (one row per series), built by a grouped
     aggregate that Spark combines map-side.
@@ -259,8 +259,9 @@ def count_series(counts: DataFrame, rows_col: str, threshold: int) -> tuple[int,
     row = counts.agg(
         F.count(F.lit(1)).alias("series"),
         F.count(F.when(F.col(rows_col) > threshold, 1)).alias("hot"),
+        F.coalesce(F.sum(rows_col), F.lit(0)).alias("rows"),
     ).first()
-    return int(row["series"]), int(row["hot"])
+    return int(row["series"]), int(row["hot"]), int(row["rows"])
 
 
 ALL_HOT = "all"
@@ -305,6 +306,8 @@ def trailing_mean(
     if keys:
         counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
         threshold = hot_series_rows(df)
-        _, found = count_series(counts, "__rows", threshold)
+        _, found, rows = count_series(counts, "__rows", threshold)
         hot = hot_series(counts, keys, "__rows", threshold, found)
+        if hot is None:
+            df = by_series(df, keys, rows)
     return smooth(df, keys, order, value, n, smoothed, total, hot_keys=hot)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelkit import presets
-from panelkit.operators.keys import broadcast_row_limit, join_on_keys
+from panelkit.operators.keys import broadcast_row_limit, by_series, join_on_keys
 from panelkit.operators.outliers import series_stats, zscore_windowed, zscore_with_stats
 from panelkit.operators.sequence import (
     ALL_HOT,
@@ -51,17 +51,19 @@ def smooth_series(
     order = tie_break_order(df, [time, value], skip=keys)
     stats = series_stats(df, keys, value)
     threshold = hot_series_rows(df)
-    n_series, n_hot = count_series(stats, "_rows", threshold)
+    n_series, n_hot, n_rows = count_series(stats, "_rows", threshold)
     small = n_series <= broadcast_row_limit(spark)
     hot = hot_series(stats, keys, "_rows", threshold, n_hot)
 
-    def scored(rows: DataFrame, stats_rows: DataFrame, stats_small: bool) -> DataFrame:
-        if stats_small:
-            return zscore_with_stats(rows, stats_rows, keys, value, limit, z, broadcast_stats=True)
-        return zscore_windowed(rows, keys, value, limit, z, order=order)
+    def windowed(rows: DataFrame) -> DataFrame:
+        if small:
+            scored = by_series(zscore_with_stats(rows, stats, keys, value, limit, z, broadcast_stats=True), keys, n_rows)
+        else:
+            scored = zscore_windowed(by_series(rows, keys, n_rows), keys, value, limit, z, order=order)
+        return windowed_smooth(scored, keys, order, value, n, smoothed, total)
 
     if hot is None:
-        return windowed_smooth(scored(df, stats, small), keys, order, value, n, smoothed, total)
+        return windowed(df)
     if isinstance(hot, str) and hot == ALL_HOT:
         # More long series than can be listed in a broadcast: every series
         # takes the blocked strategy, with the statistics joined by a shuffle.
@@ -70,9 +72,8 @@ def smooth_series(
     cold = join_on_keys(df, hot, keys, "left_anti", broadcast_right=True)
     hot_rows = join_on_keys(df, hot, keys, "left_semi", broadcast_right=True)
     hot_stats = join_on_keys(stats, hot, keys, "left_semi", broadcast_right=True)
-    return windowed_smooth(scored(cold, stats, small), keys, order, value, n, smoothed, total).unionByName(
-        blocked_smooth(scored(hot_rows, hot_stats, True), keys, order, value, n, smoothed, total, broadcast_pairs=True)
-    )
+    hot_scored = zscore_with_stats(hot_rows, hot_stats, keys, value, limit, z, broadcast_stats=True)
+    return windowed(cold).unionByName(blocked_smooth(hot_scored, keys, order, value, n, smoothed, total, broadcast_pairs=True))
 
 
 def running_total(

@@ -91,6 +91,7 @@ def small_panel(spark, tmp_path_factory):
     "subtotal_reconciliation",
     "reproduction_number",
     "region_totals",
+    "state_totals",
     "delivery_changes",
 ])
 def test_tasks_take_a_fixed_number_of_rows_however_small_these_are(spark, small_panel, monkeypatch, query):

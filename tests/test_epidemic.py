@@ -97,6 +97,18 @@ def test_chance_of_a_score_agrees_with_shuffled_cases(spark):
         assert np.mean(np.array(drawn) >= np.quantile(shuffled, share)) == pytest.approx(1 - share, abs=0.08)
 
 
+def test_chance_among_many_regions_agrees_with_spreading_all_cases(spark):
+    rng = np.random.default_rng(5)
+    regions = np.repeat([3, 40, 500, 900], [150, 150, 100, 100])
+    weeks = rng.multinomial(regions.sum(), rng.dirichlet(np.full(30, 5.0)))
+    spread = [r.melhor for r in outbreaks.chance_scores(spark, regions, weeks).collect()]
+    sizes, count = np.unique(regions, return_counts=True)
+    scores = outbreaks.chance_scores_of_many(spark, sizes, count, weeks)
+    assert len(scores) == 1000
+    for share in (0.05, 0.3, 0.5, 0.7, 0.95):
+        assert np.mean(np.array(scores) >= np.quantile(spread, share)) == pytest.approx(1 - share, abs=0.05)
+
+
 def test_spreads_keep_all_totals(monkeypatch):
     regions, weeks = np.array([5, 0, 70, 25]), np.array([10, 0, 60, 30])
     for limit in (10**9, 0):  # exact draws, then the approximation for very large numbers

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators import keys, localities, outliers
-from panelkit.plans import queries as q
+from panelkit.plans import history, queries as q
 from panelkit.presets import PANEL_NAMES, PANEL_SCHEMA
 
 
@@ -100,6 +100,14 @@ def test_tasks_take_a_fixed_number_of_rows_however_small_these_are(spark, small_
     assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, (21|41)\), REPARTITION_BY_NUM", plan)
 
 
+def test_history_compares_whole_reports_after_one_exchange(spark, small_panel, scratch):
+    df = q.case_reports(spark, small_panel)
+    history.start_history(df, scratch)
+    for found in (history.as_of(spark, scratch, 0), history.report_runs(spark, scratch)):
+        assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, \d+\), REPARTITION_BY_NUM", _plan(found))
+        assert len([i for i in _exchange_inputs(_plan(found)) if "casos_acumulados" in i]) == 1
+
+
 def test_rows_are_not_sorted_to_look_up_statistics(spark, small_panel):
     spark.conf.set("spark.panelkit.broadcastRows", "0")  # as for more series than can be sent to every task
     try:

@@ -5,18 +5,18 @@ how much of it is repeated, restated or missing, and how much the outlier
 filter will delete. ``series_profile`` answers that with grouped aggregates
 only: rows are first collapsed to distinct rows with their multiplicity (so a
 large group of copies becomes one row with a count), then rolled up to days
-and to series. Every step is combined map-side before it is shuffled.
+and to series. All steps follow a single exchange that brings series together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import presets
-from panelkit.operators.keys import broadcast_row_limit, join_on_keys
+from panelkit.operators.keys import broadcast_row_limit, by_series, join_on_keys
 from panelkit.operators.outliers import series_stats
 
 
@@ -38,15 +38,19 @@ def series_profile(
     """
     keys = list(keys)
     spark = df.sparkSession
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-
     stats = series_stats(df, keys, value).select(*keys, "_mean", "_std")
     small = stats.count() <= broadcast_row_limit(spark)
-    scored = join_on_keys(copies, stats, keys, "inner", broadcast_right=small)
+    rows = by_series(df, keys, df.count())
+    if small:
+        scored = join_on_keys(rows, stats, keys, "inner", broadcast_right=True)
+    else:
+        series = Window.partitionBy(*keys)
+        scored = rows.withColumns({"_mean": F.avg(value).over(series), "_std": F.stddev_samp(value).over(series)})
     z = F.try_divide(F.col(value) - F.col("_mean"), F.col("_std"))
     scored = scored.withColumn("_kept", F.coalesce(F.abs(z) < limit, F.lit(False)))
+    copies = scored.groupBy(*df.columns, "_kept").agg(F.count(F.lit(1)).alias("_copies"))
 
-    days = scored.groupBy(*keys, time).agg(
+    days = copies.groupBy(*keys, time).agg(
         F.sum("_copies").alias("_rows"),
         F.sum(F.col("_copies") - 1).alias("_repeated"),
         F.sum(F.when(F.col(value).isNull(), F.col("_copies")).otherwise(0)).alias("_nulls"),

@@ -100,6 +100,12 @@ def test_tasks_take_a_fixed_number_of_rows_however_small_these_are(spark, small_
     assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, (21|41)\), REPARTITION_BY_NUM", plan)
 
 
+def test_whole_reports_are_compared_after_one_exchange(spark, small_panel):
+    df = q.case_reports(spark, small_panel)
+    for compared in (localities.merge_delivery(df, df), localities.distinct_reports(df), q.series_profile(spark, small_panel)):
+        assert len([i for i in _exchange_inputs(_plan(compared)) if "casos_acumulados" in i]) == 1
+
+
 def test_history_compares_whole_reports_after_one_exchange(spark, small_panel, scratch):
     df = q.case_reports(spark, small_panel)
     history.start_history(df, scratch)

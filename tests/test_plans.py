@@ -100,6 +100,12 @@ def test_tasks_take_a_fixed_number_of_rows_however_small_these_are(spark, small_
     assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, (21|41)\), REPARTITION_BY_NUM", plan)
 
 
+@pytest.mark.parametrize("query", ["subtotal_reconciliation", "reproduction_number", "region_totals", "state_totals"])
+def test_no_more_tasks_than_rows_can_go_to_directly(spark, small_panel, monkeypatch, query):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 1)
+    assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, 200\), REPARTITION_BY_NUM", _plan(getattr(q, query)(spark, small_panel)))
+
+
 def test_whole_reports_are_compared_after_one_exchange(spark, small_panel):
     df = q.case_reports(spark, small_panel)
     for compared in (localities.merge_delivery(df, df), localities.distinct_reports(df), q.series_profile(spark, small_panel)):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import keys, localities, outliers
 from panelkit.plans import history, queries as q
 from panelkit.presets import PANEL_NAMES, PANEL_SCHEMA
+from panelkit.streaming import live_totals
 
 
 def _plan(df):
@@ -144,3 +145,10 @@ def test_latest_figures_are_found_without_sorting_the_rows(spark, small_panel):
     rows = df.where("codmun = 1").withColumn("casos_acumulados", -F.col("casos_novos")).withColumn("obitos_acumulados", F.lit(2**31 - 1))
     found = localities.indicators(rows.union(rows.withColumn("casos_acumulados", F.lit(-9)))).first()
     assert (found.casos, found.obitos) == (-(191 % 7), 2**31 - 1)
+
+
+def test_latest_figures_of_a_day_are_found_without_sorting(spark):
+    rows = spark.createDataFrame([("R", dt.date(2021, 1, 1), n, float(n), n) for n in (2, 3, 1)], "regiao string, data date, municipios long, casos double, batch_id int")
+    latest = live_totals._latest(rows, live_totals.DAY)
+    assert "Sort" not in _plan(latest)
+    assert [tuple(r) for r in latest.collect()] == [("R", dt.date(2021, 1, 1), 3, 3.0)]

@@ -16,7 +16,8 @@ batch folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -45,8 +46,13 @@ def _batch_writer(bronze_path: str, rejects_path: str, schema: StructType, fmt:
         try:
             small = headers.count() <= broadcast_row_limit(batch.sparkSession)
             parsed = bind_by_header(batch, headers, schema, small, delimiter)
-            rejected(parsed).write.format(fmt).mode("overwrite").save(fs.join(rejects_path, f"batch_id={batch_id}"))
-            readable(parsed).write.format(fmt).mode("overwrite").save(fs.join(bronze_path, f"batch_id={batch_id}"))
+            seen = Observation()
+            counted = parsed.observe(seen, F.count_if(F.col("_reason").isNotNull()).alias("rejected"))
+            readable(counted).write.format(fmt).mode("overwrite").save(fs.join(bronze_path, f"batch_id={batch_id}"))
+            # The lines are only parsed again if some have to be set aside, or were by an earlier attempt.
+            rejects = fs.join(rejects_path, f"batch_id={batch_id}")
+            if seen.get["rejected"] or fs.exists(batch.sparkSession, rejects):
+                rejected(parsed).write.format(fmt).mode("overwrite").save(rejects)
         finally:
             headers.unpersist()
 

@@ -114,3 +114,19 @@ def test_stream_rows_do_not_depend_on_how_files_are_cut(spark, scratch, monkeypa
     got = sorted(r.casos_novos for r in landing_stream.read_bronze(spark, bronze).collect())
     assert got == [100 * f + i for f in range(6) for i in range(40 + f)]
     assert landing_stream.read_rejects(spark, rejects).count() == 0
+
+
+def test_lines_are_parsed_once_if_all_can_be_read(spark, scratch, monkeypatch):
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    _file(inbox, "a.csv", NAMES, [_row(1), _row(2)])
+    asked = []
+    listed = landing_stream.rejected
+    monkeypatch.setattr(landing_stream, "rejected", lambda parsed: asked.append(1) or listed(parsed))
+    bronze, rejects = os.path.join(scratch, "bronze"), os.path.join(scratch, "rejects")
+    write = landing_stream._batch_writer(bronze, rejects, presets.PANEL_SCHEMA, "parquet")
+    write(landing_stream.text_lines(spark.read, inbox), 0)
+    assert not asked and landing_stream.read_bronze(spark, bronze).count() == 2
+    _file(inbox, "b.csv", NAMES, [_row(3), "cut;short"])  # made-up damaged line
+    write(landing_stream.text_lines(spark.read, inbox), 1)
+    assert asked and [r.line for r in landing_stream.read_rejects(spark, rejects).collect()] == ["cut;short"]

@@ -147,6 +147,20 @@ def test_latest_figures_are_found_without_sorting_the_rows(spark, small_panel):
     assert (found.casos, found.obitos) == (-(191 % 7), 2**31 - 1)
 
 
+def test_long_whole_input_series_is_sorted_in_tasks_of_bounded_size(spark, small_panel, monkeypatch):
+    def smoothed():
+        df = q.trailing_mean_global(spark, small_panel)
+        written = next(name for name in df.inputFiles() if "positions" in name).rpartition("/")[0]
+        sizes = [r["count"] for r in spark.read.parquet(written).groupBy("__blk").count().collect()]
+        return sizes, sorted((r.data, r.municipio, r.casos_novos_suavizado) for r in df.where("casos_novos_suavizado IS NOT NULL").collect())
+
+    _, usual = smoothed()
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 10)
+    sizes, bounded = smoothed()
+    assert len(sizes) > 15 and max(sizes) <= 30
+    assert bounded == usual
+
+
 def test_latest_figures_of_a_day_are_found_without_sorting(spark):
     rows = spark.createDataFrame([("R", dt.date(2021, 1, 1), n, float(n), n) for n in (2, 3, 1)], "regiao string, data date, municipios long, casos double, batch_id int")
     latest = live_totals._latest(rows, live_totals.DAY)

@@ -6,6 +6,8 @@ codegen and can be combined in a single projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ def _col(date: str | Column) -> Column:
     return F.col(date) if isinstance(date, str) else date
 
 
+def _label(labels: Sequence[str], number: Column) -> Column:
+    """The label of that number, counted from 1; much faster than formatting the date of every row."""
+    # element_at does not give NULL for a NULL index, so guard it.
+    return F.when(number.isNotNull(), F.element_at(F.array(*[F.lit(label) for label in labels]), number))
+
+
 def calendar_year(date: str | Column) -> Column:
     """Calendar year as int; NULL for a NULL date."""
     return F.year(_col(date))
@@ -23,7 +31,7 @@ def calendar_year(date: str | Column) -> Column:
 
 def month_name(date: str | Column) -> Column:
     """Full English month name (January ... December)."""
-    return F.date_format(_col(date), "MMMM")
+    return _label(presets.MONTHS, F.month(_col(date)))
 
 
 def month_number(date: str | Column) -> Column:
@@ -33,22 +41,17 @@ def month_number(date: str | Column) -> Column:
 
 def month_name_pt(date: str | Column) -> Column:
     """Portuguese month name, looked up by month number."""
-    labels = F.array(*[F.lit(m) for m in presets.MONTHS_PT])
-    month = F.month(_col(date))
-    return F.when(month.isNotNull(), F.element_at(labels, month))
+    return _label(presets.MONTHS_PT, F.month(_col(date)))
 
 
 def weekday_name(date: str | Column) -> Column:
     """Full English weekday name (Sunday ... Saturday)."""
-    return F.date_format(_col(date), "EEEE")
+    return _label(presets.WEEKDAYS, F.dayofweek(_col(date)))
 
 
 def weekday_name_pt(date: str | Column) -> Column:
     """Portuguese weekday name; dayofweek gives 1 for Sunday."""
-    labels = F.array(*[F.lit(d) for d in presets.WEEKDAYS_PT])
-    day = F.dayofweek(_col(date))
-    # element_at does not give NULL for a NULL index, so guard it.
-    return F.when(day.isNotNull(), F.element_at(labels, day))
+    return _label(presets.WEEKDAYS_PT, F.dayofweek(_col(date)))
 
 
 def weekday_number(date: str | Column) -> Column:

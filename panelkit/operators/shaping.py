@@ -37,6 +37,21 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] = presets.RENAME_MA
     )
 
 
+def pack_columns(df: DataFrame, apart: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with its columns but ``apart`` as fields of one, if they are many, and all its columns taken from that.
+
+    Steps that only carry these columns along then copy one value for each row.
+    It sorts as its fields would one after the other, and bears their names, so
+    that plans still show what is moved.
+    """
+    rest = [c for c in df.columns if c not in apart]
+    if len(rest) < 4:
+        return df, [F.col(f"`{c}`") for c in df.columns]
+    name = "+".join(rest)
+    packed = df.select(*apart, F.struct(*[F.col(f"`{c}`") for c in rest]).alias(name))
+    return packed, [F.col(f"`{name}`").getField(c).alias(c) if c in rest else F.col(f"`{c}`") for c in df.columns]
+
+
 def normalize(df: DataFrame) -> DataFrame:
     """Drop the unused columns, then rename to the analysis names."""
     return rename_columns(drop_columns(df))

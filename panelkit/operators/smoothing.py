@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelkit import presets
-from panelkit.operators.keys import broadcast_row_limit, by_series, join_on_keys
+from panelkit.operators.keys import broadcast_row_limit, join_on_keys, task_count
 from panelkit.operators.outliers import series_stats, zscore_windowed, zscore_with_stats
 from panelkit.operators.sequence import (
     ALL_HOT,
@@ -27,6 +27,7 @@ from panelkit.operators.sequence import (
     trailing_mean,
     windowed_smooth,
 )
+from panelkit.operators.shaping import pack_columns
 
 
 def smooth_series(
@@ -56,11 +57,16 @@ def smooth_series(
     hot = hot_series(stats, keys, "_rows", threshold, n_hot)
 
     def windowed(rows: DataFrame) -> DataFrame:
+        # The exchange, the sort and every window copy the whole row.
+        packed, columns = pack_columns(rows, [*keys, time, value])
+        ties = tie_break_order(packed, [time, value], skip=keys)
+        tasks = task_count(rows, n_rows)
         if small:
-            scored = by_series(zscore_with_stats(rows, stats, keys, value, limit, z, broadcast_stats=True), keys, n_rows)
+            scored = zscore_with_stats(packed, stats, keys, value, limit, z, broadcast_stats=True).repartition(tasks, *keys)
         else:
-            scored = zscore_windowed(by_series(rows, keys, n_rows), keys, value, limit, z, order=order)
-        return windowed_smooth(scored, keys, order, value, n, smoothed, total)
+            scored = zscore_windowed(packed.repartition(tasks, *keys), keys, value, limit, z, order=ties)
+        done = windowed_smooth(scored, keys, ties, value, n, smoothed, total)
+        return done.select(*columns, z, smoothed, total)
 
     if hot is None:
         return windowed(df)

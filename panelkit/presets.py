@@ -79,6 +79,13 @@ STATE_COLUMNS: tuple[str, ...] = ("coduf", "estado")
 OUTLIER_LIMIT = 1.0
 TRAILING_ROWS = 7
 
+# English month names, and weekday names from Sunday.
+MONTHS: tuple[str, ...] = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+WEEKDAYS: tuple[str, ...] = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
 # Portuguese month names, January to December.
 MONTHS_PT: tuple[str, ...] = (
     "Janeiro", "Fevereiro", "Março", "Abril", "Maio", "Junho",

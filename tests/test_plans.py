@@ -139,6 +139,13 @@ def test_rows_are_not_sorted_to_look_up_names(spark, small_panel):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_smoothing_carries_the_other_columns_as_one(spark, small_panel):
+    """Every exchange, sort and window copies whole rows: 13 columns of their own would be copied one by one."""
+    df = q.smooth_series(spark, small_panel)
+    assert [len(i.split(", ")) for i in _exchange_inputs(_plan(df)) if "regiao" in i] == [6]
+    assert df.columns[0] == "regiao" and df.select("codmun").distinct().count() == 10
+
+
 def test_latest_figures_are_found_without_sorting_the_rows(spark, small_panel):
     df = q.case_reports(spark, small_panel)
     assert "SortAggregate" not in _plan(localities.indicators(df))

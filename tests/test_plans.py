@@ -139,6 +139,22 @@ def test_rows_are_not_sorted_to_look_up_names(spark, small_panel):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_rows_go_directly_to_the_tasks_that_look_up_names(spark, small_panel, monkeypatch):
+    """Also where the session asks for more tasks, which would make each task hold all rows that it has read."""
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(keys, "MOST_WIDE_ROWS_PER_TASK", 1)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.panelkit.broadcastRows", "0")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        plan = _plan(localities.unify_names(q.case_reports(spark, small_panel)))
+    finally:
+        spark.conf.unset("spark.panelkit.broadcastRows")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    moved = re.findall(r"Input \[17\][^\n]*\nArguments: hashpartitioning\(codmun#\d+, (\d+)\)", plan)
+    assert moved == ["200"]
+
+
 def test_smoothing_carries_the_other_columns_as_one(spark, small_panel):
     """Every exchange, sort and window copies whole rows: 13 columns of their own would be copied one by one."""
     df = q.smooth_series(spark, small_panel)

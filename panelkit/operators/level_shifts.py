level_shifts: search histories several days at a time, and pass them on as Arrow

Symptom: level_shifts took 4,791 task seconds per GB of input, nearly all of it in Python.
Evidence: on 14 million reports, the stage that cuts the histories took 263 of 275 task seconds. It ran a dozen small numpy calls for every day, and made Python objects of every date and name.
Fix: the search settles many days in one step, as long as no period that starts among them can pay, which keeps the cut exact. Histories reach it as Arrow tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3166 -> 1398 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 21714 -> 7452 s, shuffle 14.87 -> 14.87 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 170 -> 47 s, peak JVM execution memory of a task 2181 -> 2181 MB; with hot keys, at 1 GB of input CPU 3545 -> 1697 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,20 +2,23 @@
 
 Each history is cut into periods at the least total cost of all possible cuts:
 squared differences from the period's mean on a log scale, plus a fixed penalty
-for each period. The search adds one day at a time and drops starting points
-that can no longer win, which keeps it exact and nearly linear.
+for each period. The search adds several days at a time, as long as no period
+can pay that starts among them, and drops starting points that can no longer
+win. Both keep it exact, and the second nearly linear.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelkit.operators.localities import daily_values
 from panelkit.presets import SERIES_KEYS
 
 PENALTY = 20.0
+#: Most days that the search adds in one step.
+DAYS_AT_ONCE = 32
 
 
 def period_starts(y: np.ndarray, penalty: float) -> list[int]:
@@ -23,14 +26,20 @@ def period_starts(y: np.ndarray, penalty: float) -> list[int]:
     y = y - y.mean()
     sums, squares = np.concatenate([[0.0], y.cumsum()]), np.concatenate([[0.0], (y * y).cumsum()])
     best, start = np.zeros(len(y) + 1), np.zeros(len(y) + 1, dtype=int)
-    open_starts = np.array([0])
-    for end in range(1, len(y) + 1):
-        total = sums[end] - sums[open_starts]
-        cost = best[open_starts] + squares[end] - squares[open_starts] - total * total / (end - open_starts)
-        least = int(cost.argmin())
-        best[end], start[end] = cost[least] + penalty, open_starts[least]
+    open_starts, done, ahead = np.array([0]), 0, 1
+    while done < len(y):
+        ends = np.arange(done + 1, min(done + ahead, len(y)) + 1)[:, None]
+        total = sums[ends] - sums[open_starts]
+        cost = best[open_starts] + squares[ends] - squares[open_starts] - total * total / (ends - open_starts)
+        least = cost.min(axis=1)
+        # A period that starts among these days costs a penalty more, so it can't win until costs have risen by that.
+        settled = max(1, int(np.searchsorted(least, least[0] + penalty, side="right")))
+        days = np.arange(done + 1, done + settled + 1)
+        best[days], start[days] = least[:settled] + penalty, open_starts[cost[:settled].argmin(axis=1)]
+        done += settled
         # A start that is dearer than the best cut even without a penalty stays so: a later cut here is cheaper.
-        open_starts = np.append(open_starts[cost <= best[end]], end)
+        open_starts = np.append(open_starts[cost[settled - 1] <= best[done]], days)
+        ahead = min(2 * settled, DAYS_AT_ONCE)
     starts, end = [], len(y)
     while end > 0:
         end = int(start[end])
@@ -45,23 +54,24 @@ def level_shifts(df: DataFrame, penalty: float = PENALTY) -> DataFrame:
     its size is bounded by the calendar.
     """
 
-    def cut(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("data", ignore_index=True)
-        values = days["casos"].to_numpy(dtype=float)
+    def cut(days: pa.Table) -> pa.Table:
+        days = days.sort_by("data")
+        values = days["casos"].to_numpy()
         starts = np.array(period_starts(np.log1p(np.maximum(values, 0.0)), penalty))
         ends = np.append(starts[1:], len(values))
-        return pd.DataFrame(
+        first, last = days.take(starts), days.take(ends - 1)
+        return pa.table(
             {
-                "estado": days["estado"].iloc[0],
-                "municipio": days["municipio"].iloc[0],
-                "inicio": days["data"].to_numpy()[starts],
-                "fim": days["data"].to_numpy()[ends - 1],
-                "dias": ends - starts,
-                "media": [values[a:b].mean() for a, b in zip(starts, ends, strict=True)],
+                "estado": first["estado"],
+                "municipio": first["municipio"],
+                "inicio": first["data"],
+                "fim": last["data"],
+                "dias": pa.array(ends - starts, pa.int32()),
+                "media": pa.array([values[a:b].mean() for a, b in zip(starts, ends, strict=True)]),
             }
         )
 
     values = daily_values(df.where("municipio IS NOT NULL AND casos_novos IS NOT NULL"))
-    return values.groupBy(*SERIES_KEYS).applyInPandas(
+    return values.groupBy(*SERIES_KEYS).applyInArrow(
         cut, "estado string, municipio string, inicio date, fim date, dias int, media double"
     )

@@ -51,6 +51,23 @@ def test_periods_have_the_least_cost_of_all_cuts():
             assert sum(((p - p.mean()) ** 2).sum() + penalty for p in parts) == pytest.approx(_cheapest_cut(y, penalty))
 
 
+def _cheapest_by_day(y, penalty):
+    best = [0.0]
+    for end in range(1, len(y) + 1):
+        best.append(penalty + min(best[a] + ((y[a:end] - y[a:end].mean()) ** 2).sum() for a in range(end)))
+    return best[-1]
+
+
+@pytest.mark.parametrize("penalty", [0, 0.3, 20])
+def test_long_histories_have_the_least_cost_whether_levels_last_or_not(penalty):
+    rng = np.random.default_rng(6)
+    steady = np.repeat(rng.normal(0, 3, 6), 40) + rng.normal(0, 0.4, 240)
+    for y in (steady, np.tile([0.0, 0, 6, 6, 5, 6, 5], 25), rng.normal(0, 2, 150), np.zeros(100)):
+        starts = level_shifts.period_starts(y, penalty)
+        parts = [y[a:b] for a, b in itertools.pairwise([*starts, len(y)])]
+        assert sum(((p - p.mean()) ** 2).sum() + penalty for p in parts) == pytest.approx(_cheapest_by_day(y, penalty), abs=1e-6)
+
+
 def test_level_shift_is_found_between_days_with_values(spark):
     rows = [("S", "a", day(2 * i), 1 if i < 30 else 500) for i in range(60)]
     rows += [("S", "a", day(0), 3), (None, "b", day(1), -4), ("S", "a", day(1), None), ("S", None, day(1), 7)]

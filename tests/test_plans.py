@@ -107,6 +107,10 @@ def test_no_more_tasks_than_rows_can_go_to_directly(spark, small_panel, monkeypa
     assert re.search(r"hashpartitioning\(estado#\d+, municipio#\d+, 200\), REPARTITION_BY_NUM", _plan(getattr(q, query)(spark, small_panel)))
 
 
+def test_histories_are_cut_without_an_object_for_each_date_and_name(spark, small_panel):
+    assert "FlatMapGroupsInArrow" in _plan(q.level_shifts(spark, small_panel))
+
+
 def test_whole_reports_are_compared_after_one_exchange(spark, small_panel):
     df = q.case_reports(spark, small_panel)
     for compared in (localities.merge_delivery(df, df), localities.distinct_reports(df), q.series_profile(spark, small_panel)):

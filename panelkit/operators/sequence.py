@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.keys import broadcast_row_limit, by_series, conf_int, join_on_keys, task_count
+from panelkit.operators.shaping import daily_last
 from panelkit.runtime import checkpoint_root, materialize
 
 _POS = "__pos"
@@ -71,10 +72,14 @@ def windowed_smooth(
     n: int,
     smoothed: str,
     total: str | None,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
     prev = F.avg(value).over(w.rowsBetween(-n, -1))
     out = df.withColumn(smoothed, F.coalesce(prev, F.col(value).cast("double")))
+    if columns:
+        # Putting them in order here takes no step of its own, as it would after the running total.
+        out = out.select([f"`{c}`" for c in dict.fromkeys([*columns, smoothed])])
     if total:
         out = out.withColumn(
             total, F.sum(smoothed).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -236,6 +241,7 @@ def smooth(
     hot_keys: DataFrame | str | None = None,
     strategy: str = "auto",
     count: int = 0,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Trailing mean (and optionally running total) of ``value`` per series.
 
@@ -245,6 +251,7 @@ def smooth(
     over tasks (or is ``ALL_HOT``); ``strategy`` forces "windowed" or
     "blocked" for every series. ``count``, the number of rows if it is known,
     lets a long whole-input series be sorted in tasks of a bounded size.
+    ``columns`` puts those of ``df`` in another order where no series is split.
     """
     if n < 1:
         raise ValueError("the trailing frame needs at least one preceding row")
@@ -255,7 +262,7 @@ def smooth(
     if strategy == "blocked" or (isinstance(hot_keys, str) and hot_keys == ALL_HOT):
         return blocked_smooth(df, keys, order, value, n, smoothed, total, broadcast_pairs=False)
     if strategy == "windowed" or hot_keys is None:
-        return windowed_smooth(df, keys, order, value, n, smoothed, total)
+        return windowed_smooth(df, keys, order, value, n, smoothed, total, columns)
     cold = join_on_keys(df, hot_keys, keys, "left_anti", broadcast_right=True)
     hot = join_on_keys(df, hot_keys, keys, "left_semi", broadcast_right=True)
     return windowed_smooth(cold, keys, order, value, n, smoothed, total).unionByName(
@@ -317,12 +324,12 @@ def trailing_mean(
     series that one task should not hold alone.
     """
     order = tie_break_order(df, [time, value], skip=keys)
-    hot = None
+    columns, hot = df.columns, None
     if keys:
         counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
         threshold = hot_series_rows(df)
         _, found, rows = count_series(counts, "__rows", threshold)
         hot = hot_series(counts, keys, "__rows", threshold, found)
         if hot is None:
-            df = by_series(df, keys, rows)
-    return smooth(df, keys, order, value, n, smoothed, total, hot_keys=hot)
+            df = by_series(daily_last(df), keys, rows)
+    return smooth(df, keys, order, value, n, smoothed, total, hot_keys=hot, columns=columns)

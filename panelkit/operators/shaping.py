@@ -52,6 +52,16 @@ def pack_columns(df: DataFrame, apart: Sequence[str]) -> tuple[DataFrame, list[C
     return packed, [F.col(f"`{name}`").getField(c).alias(c) if c in rest else F.col(f"`{c}`") for c in df.columns]
 
 
+def daily_last(df: DataFrame, daily: Sequence[str] = presets.DAILY_COLUMNS) -> DataFrame:
+    """``df`` with the columns that change from one report to the next side by side at the end.
+
+    What a report repeats of the one before it is then one long stretch of bytes,
+    which takes less room when rows are exchanged.
+    """
+    last = [c for c in daily if c in df.columns]
+    return df.select([df[f"`{c}`"] for c in [*(c for c in df.columns if c not in last), *last]])
+
+
 def normalize(df: DataFrame) -> DataFrame:
     """Drop the unused columns, then rename to the analysis names."""
     return rename_columns(drop_columns(df))

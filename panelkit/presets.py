@@ -72,6 +72,11 @@ CASES_COLUMN = "casos_novos"
 SMOOTHED_COLUMN = "casos_novos_suavizado"
 SMOOTHED_TOTAL_COLUMN = "casos_acumulados_suavizado"
 REGION_COLUMN = "regiao"
+
+# What changes from one report of a series to the next; the other columns describe the place.
+DAILY_COLUMNS: tuple[str, ...] = (
+    "obitos_novos", "obitos_acumulados", "casos_acumulados", "casos_novos", "data", "semana_epi",
+)
 STATE_COLUMNS: tuple[str, ...] = ("coduf", "estado")
 
 # Defaults of the silver layer: outlier limit in sample deviations, and the

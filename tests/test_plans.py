@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import keys, localities, outliers
 from panelkit.plans import history, queries as q
-from panelkit.presets import PANEL_NAMES, PANEL_SCHEMA
+from panelkit.presets import DAILY_COLUMNS, PANEL_NAMES, PANEL_SCHEMA
 from panelkit.streaming import live_totals
 
 
@@ -111,6 +111,13 @@ def test_histories_are_cut_without_an_object_for_each_date_and_name(spark, small
     assert "FlatMapGroupsInArrow" in _plan(q.level_shifts(spark, small_panel))
 
 
+def test_what_changes_daily_is_exchanged_side_by_side(spark, small_panel):
+    df = q.running_total(spark, small_panel)
+    (moved,) = [i for i in _exchange_inputs(_plan(df)) if "regiao" in i]
+    assert re.findall(r"(\w+)#", moved)[-len(DAILY_COLUMNS):] == list(DAILY_COLUMNS)
+    assert df.columns == [*q.drop_unused(spark, small_panel).columns, "casos_novos_suavizado", "casos_acumulados_suavizado"]
+
+
 def test_whole_reports_are_compared_after_one_exchange(spark, small_panel):
     df = q.case_reports(spark, small_panel)
     for compared in (localities.merge_delivery(df, df), localities.distinct_reports(df), q.series_profile(spark, small_panel)):
